@@ -90,3 +90,28 @@ def round_to_stored_micros(micros: Column) -> Column:
 def stored_time(text: Column | str) -> Column:
     """Event-time text to the stored (rounded) UTC time."""
     return micros_to_utc(round_to_stored_micros(parse_event_time_micros(text)))
+
+
+def broker_micros(ts: Column | str) -> Column:
+    """Epoch microseconds of a broker (zoned) timestamp."""
+    return F.unix_micros(_c(ts))
+
+
+def broker_utc(ts: Column | str) -> Column:
+    """A broker timestamp as its UTC wall-clock ``timestamp_ntz``, whatever the session zone."""
+    return micros_to_utc(broker_micros(ts))
+
+
+def truncate_broker_time(ts: Column | str, unit_micros: int) -> Column:
+    """Truncate a broker timestamp to a whole UTC unit (minute, hour) and keep it zoned."""
+    m = broker_micros(ts)
+    return F.timestamp_micros(m - F.pmod(m, F.lit(unit_micros)))
+
+
+def utc_date(ts_ntz: Column | str) -> Column:
+    """UTC calendar date of a zoneless UTC timestamp."""
+    return F.to_date(_c(ts_ntz))
+
+
+HOUR_MICROS = 3_600_000_000
+MINUTE_MICROS = 60_000_000
