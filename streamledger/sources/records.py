@@ -37,6 +37,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """A folder streams as is; a single file streams through a one-file glob of its folder."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        name = p.getName()
+        return f"{p.getParent().toString()}/{name[:-1]}[{name[-1]}]"
+    return path
+
+
 def read_record_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -44,7 +55,7 @@ def read_record_stream(
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(spark, path))
 
 
 def kafka_source_options(

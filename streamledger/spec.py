@@ -115,5 +115,20 @@ LOGOUT = TopicSpec(
 
 SESSION_SPECS = (LOGIN, LOGOUT)
 
+_SPARK_TYPES = {STRING: "string", TIME: "timestamp_ntz", INTEGER: "bigint", NUMBER: "double"}
+
+
+def state_schema(spec: TopicSpec):
+    """Schema of a spec's state table: row id, value columns, key, insert and update stamps."""
+    from pyspark.sql import types as T
+
+    parse = T._parse_datatype_string
+    fields = [T.StructField(spec.row_id, T.LongType())]
+    fields += [T.StructField(f.column, parse(_SPARK_TYPES[f.kind])) for f in spec.fields if f.column != spec.key]
+    fields.append(T.StructField(spec.key, parse(_SPARK_TYPES[spec.field_for(spec.key).kind])))
+    fields += [T.StructField("insert_date", T.TimestampNTZType()), T.StructField("update_date", T.TimestampNTZType())]
+    return T.StructType(fields)
+
+
 # Longest topic name the dead-letter table stores.
 TOPIC_MAX_LENGTH = 200
