@@ -307,3 +307,21 @@ def dead_letter_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_samples(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 17) -> DataFrame:
     """Up to ``k`` randomly chosen distinct failures per topic and reason code."""
     return rec.failure_samples(failed(decoded(spark, tables_dir)), k, seed)
+
+
+def batch_by_size(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
+    """Flush batches of ``size`` records per topic in arrival order, failures included."""
+    from streamledger.operators.batching import size_batches
+    from streamledger.session import shared_dir
+
+    shared_dir(spark)
+    return size_batches(decoded_with_time(spark, tables_dir), size)
+
+
+def batch_metrics(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
+    """Per flush batch: rows received, valid and failed, sessions touched, offsets reached."""
+    from streamledger.operators.batching import batch_metrics as metrics
+    from streamledger.session import shared_dir
+
+    shared_dir(spark)
+    return metrics(decoded_with_time(spark, tables_dir), size)
