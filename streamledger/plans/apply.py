@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from streamledger.operators.decode import decode_fields, failed, valid
 from streamledger.operators.merge import dead_letter_inserts, ledger_inserts, reduce_for_spec, upsert
 from streamledger.operators.positions import INGEST_GROUP, next_offsets
+from streamledger.sources.records import spread
 from streamledger.sources.store import BatchStore
 from streamledger.spec import SESSION_SPECS, TopicSpec
 
@@ -58,7 +59,7 @@ def apply_batch(
 ) -> BatchResult | None:
     """Apply ``records`` as batch ``batch_id``; an empty batch writes nothing and returns None."""
     batch_ts = batch_ts or now_utc()
-    decoded = decode_fields(records, specs, keep=keep).select(
+    decoded = decode_fields(spread(records), specs, keep=keep).select(
         "topic", "partition", "offset", *[c for c in ("timestamp", *keep) if c in records.columns],
         "message", "message_hash", "error",
         *sorted({f.column for s in specs for f in s.fields}),

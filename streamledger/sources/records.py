@@ -32,9 +32,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Decoding is CPU-bound. A large table arrives in many file splits and is left as
+    it is; a small input held in few splits (a single row group, say) is spread
+    round-robin so every core decodes a share.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Bounded read of delivered records at ``path`` with the declared record schema."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
