@@ -97,3 +97,49 @@ def test_session_activity_daily(spark, case):
     got = {r.day: (r.login_sessions, r.logout_sessions, r.both, r.login_records, r.logout_records)
            for r in reports.session_activity_daily(spark, folder).collect()}
     assert got == want
+
+
+def _legacy(folder, name):
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+@pytest.mark.parametrize("topic", ["LogIn", "LogOut"])
+def test_backfill_upserts_stored_state(spark, case, topic):
+    from streamledger.plans import backfill
+
+    folder, rows = case
+    stamp = dt.datetime(2030, 1, 1, 0, 0, 0)
+    groups = defaultdict(list)
+    for t, partition, offset, _, _, error, sid, email, time, ts in rows:
+        if error is None and t == topic:
+            groups[sid].append(((partition, offset, ts), email, time))
+    legacy = _legacy(folder, "login_sessions" if topic == "LogIn" else "logout_sessions")
+    id_col = "login_id" if topic == "LogIn" else "logout_id"
+    want = Counter()
+    stored_keys = {r["session_id"] for r in legacy}
+    for r in legacy:
+        items = groups.get(r["session_id"])
+        time, update = r["time"], r["update_date"]
+        if items and max(i[2] for i in items) > time:
+            time = max(i[2] for i in items)
+            if topic == "LogOut":
+                update = stamp
+        want[(r[id_col], r.get("email"), time, r["session_id"], r["insert_date"], update)] += 1
+    new = Counter()
+    for sid, items in groups.items():
+        if sid in stored_keys:
+            continue
+        first = min(items, key=lambda x: x[0])
+        top = max(i[2] for i in items)
+        update = stamp if topic == "LogOut" and top > first[2] else None
+        new[(first[1] if topic == "LogIn" else None, top, sid, stamp, update)] += 1
+    fn = backfill.login_ingest if topic == "LogIn" else backfill.logout_ingest
+    out = fn(spark, folder, batch_ts=stamp).collect()
+    max_old = max(r[id_col] for r in legacy)
+    old = Counter((r[id_col], r["email"] if topic == "LogIn" else None, r.time, r.session_id, r.insert_date, r.update_date)
+                  for r in out if r[id_col] <= max_old)
+    fresh = [r for r in out if r[id_col] > max_old]
+    assert old == want
+    assert Counter((r["email"] if topic == "LogIn" else None, r.time, r.session_id, r.insert_date, r.update_date)
+                   for r in fresh) == new
+    assert len({r[id_col] for r in fresh}) == len(fresh)
