@@ -31,8 +31,7 @@ ALL_OUTPUTS = ("dead_letters", "state", "message_ledger")
 @dataclass
 class BatchResult:
     batch_id: int
-    records: int
-    failed: int
+    outputs: tuple[str, ...]
 
 
 def now_utc() -> _dt.datetime:
@@ -67,8 +66,7 @@ def apply_batch(
     try:
         if decoded.isEmpty():
             return None
-        counts = decoded.agg(F.count(F.lit(1)), F.count_if(F.col("error").isNotNull())).first()
-        result = BatchResult(batch_id, counts[0], counts[1])
+        result = BatchResult(batch_id, tuple(outputs))
 
         if "dead_letters" in outputs:
             stored = store.read("dead_letters", before=batch_id)
