@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.operators.decode import decode_fields, failed, valid
@@ -45,6 +45,61 @@ def _max_id(df: DataFrame, column: str) -> int:
     return int(value) if value is not None else 0
 
 
+# Above this many (topic, partition) ranges in one batch, stored rows are not narrowed.
+MAX_NARROWING_RANGES = 500
+
+
+def offset_ranges(rows: DataFrame) -> Column | None:
+    """A filter selecting stored rows inside the batch's offset range of each partition.
+
+    The ranges are one row per (topic, partition) in the batch, a table bounded by
+    the source's partition count; they are collected and written as a predicate, so
+    Parquet scans of the stored tables skip row groups outside them.
+    """
+    ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    found = ranges.limit(MAX_NARROWING_RANGES + 1).collect()
+    if not found or len(found) > MAX_NARROWING_RANGES:
+        return None
+    cond = None
+    for r in found:
+        one = (F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
+        cond = one if cond is None else cond | one
+    return cond
+
+
+def _narrow(stored: DataFrame, cond: Column | None) -> DataFrame:
+    return stored if cond is None else stored.where(cond)
+
+
+def next_ids(store: BatchStore, batch_id: int, tables: dict[str, str]) -> dict[str, int]:
+    """First free row id of each table: one above the largest id stored before this batch.
+
+    Each batch records the largest ids it leaves in the small ``ids`` table, so only
+    the first batch over a base table scans that table's id column.
+    """
+    recorded = {
+        r["table"]: r["max_id"]
+        for r in store.read("ids", before=batch_id).groupBy("table").agg(F.max("max_id").alias("max_id")).collect()
+    }
+    out = {}
+    for table, id_column in tables.items():
+        if recorded.get(table) is not None:
+            out[table] = int(recorded[table]) + 1
+        else:
+            out[table] = _max_id(store.read(table, before=batch_id), id_column) + 1
+    return out
+
+
+def _record_ids(store: BatchStore, batch_id: int, written: dict[str, str], first: dict[str, int]) -> None:
+    maxes = None
+    for table, id_column in written.items():
+        one = store.read_batch(table, batch_id).agg(F.max(id_column).alias("max_id")).select(
+            F.lit(table).alias("table"), F.coalesce("max_id", F.lit(first[table] - 1)).alias("max_id")
+        )
+        maxes = one if maxes is None else maxes.unionByName(one)
+    store.write("ids", batch_id, maxes)
+
+
 def apply_batch(
     store: BatchStore,
     records: DataFrame,
@@ -68,26 +123,34 @@ def apply_batch(
             return None
         result = BatchResult(batch_id, tuple(outputs))
 
+        narrowing = offset_ranges(decoded) if ("dead_letters" in outputs or "message_ledger" in outputs) else None
+        written: dict[str, str] = {}
+        if "dead_letters" in outputs:
+            written["dead_letters"] = "error_id"
+        if "state" in outputs:
+            written.update({spec.table: spec.row_id for spec in specs})
+        first = next_ids(store, batch_id, written)
+
         if "dead_letters" in outputs:
-            stored = store.read("dead_letters", before=batch_id)
-            rows = dead_letter_inserts(failed(decoded), stored, _max_id(stored, "error_id") + 1)
-            store.write("dead_letters", batch_id, rows)
+            stored = _narrow(store.read("dead_letters", before=batch_id), narrowing)
+            store.write("dead_letters", batch_id, dead_letter_inserts(failed(decoded), stored, first["dead_letters"]))
 
         if "state" in outputs:
             for spec in specs:
                 rows = valid(decoded).where(F.col("topic") == spec.topic)
                 reduced = reduce_for_spec(rows, spec, order_prefix)
                 touched = store.current(spec.table, spec.row_id, before=batch_id, keys=reduced, key_column=spec.key)
-                first_id = _max_id(store.read(spec.table, before=batch_id), spec.row_id) + 1
-                changed, _ = upsert(touched, reduced, spec, batch_ts, first_id)
+                changed, _ = upsert(touched, reduced, spec, batch_ts, first[spec.table])
                 store.write(spec.table, batch_id, changed)
 
         if "message_ledger" in outputs:
-            stored = store.read("message_ledger", before=batch_id)
+            stored = _narrow(store.read("message_ledger", before=batch_id), narrowing)
             topics = [s.topic for s in specs]
             rows = ledger_inserts(valid(decoded).where(F.col("topic").isin(*topics)), stored, batch_ts)
             store.write("message_ledger", batch_id, rows)
 
+        if written:
+            _record_ids(store, batch_id, written, first)
         store.commit(batch_id, next_offsets(decoded, group))
         return result
     finally:

@@ -26,7 +26,10 @@ from streamledger.sources.tables import (
 BATCH = "batch_id"
 OFFSETS = "offsets"
 
+IDS_SCHEMA = T.StructType([T.StructField("table", T.StringType()), T.StructField("max_id", T.LongType())])
+
 SCHEMAS = {
+    "ids": IDS_SCHEMA,
     "dead_letters": DEAD_LETTER_SCHEMA,
     "message_ledger": LEDGER_SCHEMA,
     "login": LOGIN_SCHEMA,
@@ -113,6 +116,10 @@ class BatchStore:
         latest = rows.groupBy(id_column).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
         return latest.select("_row.*")
 
+    def read_batch(self, table: str, batch_id: int) -> DataFrame:
+        """The rows one batch wrote to a table, committed or not."""
+        return self.spark.read.schema(self.schemas[table]).parquet(f"{self.path(table)}/{BATCH}={batch_id}")
+
     def write(self, table: str, batch_id: int, rows: DataFrame) -> None:
         """Write (or rewrite, on a rerun) one batch's rows of a table."""
         schema = self.schemas[table]
