@@ -11,10 +11,22 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+# Shared relations: ``{decoded}`` in a file stands for the decode of every delivery.
+_PARTS = ("decoded",)
+
+
 def reference_sql(name: str) -> str:
-    """The reference SQL for a query, by name."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The reference SQL for a query, by name, with shared relations filled in."""
+    text = (_HERE / f"{name}.sql").read_text()
+    for part in _PARTS:
+        marker = "{" + part + "}"
+        if marker in text:
+            body = "\n".join(
+                line for line in (_HERE / f"{part}.sql").read_text().splitlines() if not line.startswith("--")
+            )
+            text = text.replace(marker, body)
+    return text
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _PARTS)
