@@ -124,10 +124,14 @@ def decode_fields(
             rounded.append(round_to_stored_micros(F.col(f"_micros_{slot}")).alias(f"_rounded_{slot}"))
     step8 = step7.select(*step7.columns, *rounded)
 
+    # Each field check is computed once, even when several specs share the field.
+    checks = _field_checks(specs)
+    step8b = step8.select(*step8.columns, *[expr.alias(name) for name, expr in checks.items()])
+
     # The error code is produced by a one-element generator. A filter on the code
     # (valid or failed records) then stays above it instead of being pushed down and
     # inlining every intermediate expression into the filter condition.
-    step9 = step8.select(*step8.columns, F.explode(F.array(_error_expr(specs))).alias("error"))
+    step9 = step8b.select(*step8b.columns, F.explode(F.array(_error_expr(specs))).alias("error"))
     return step9.select(*step9.columns, *_output_columns(specs))
 
 
@@ -151,24 +155,49 @@ def _stored_micros(spec: TopicSpec, f: Field, slot: str) -> Column:
     return F.col(f"_rounded_{slot}") if spec.round_time else F.col(f"_micros_{slot}")
 
 
+def _check_names(spec: TopicSpec, f: Field) -> dict[str, str]:
+    slot = _slot(f)
+    names = {"bad_type": f"_badtype_{slot}_{int(f.null_ok)}"}
+    if f.kind == TIME:
+        names["bad_time"] = f"_badtime_{slot}"
+        if spec.check_time_range:
+            names["out_of_range"] = f"_range_{slot}_{int(spec.round_time)}"
+    if f.required:
+        names["missing"] = f"_missing_{slot}"
+    if f.max_length is not None:
+        names["too_long"] = f"_long_{slot}_{f.max_length}"
+    return names
+
+
+def _field_checks(specs: Sequence[TopicSpec]) -> dict[str, Column]:
+    checks: dict[str, Column] = {}
+    for spec in specs:
+        for f in spec.fields:
+            slot = _slot(f)
+            for check, name in _check_names(spec, f).items():
+                if name in checks:
+                    continue
+                if check == "bad_type":
+                    checks[name] = ~_type_ok(f, slot)
+                elif check == "bad_time":
+                    checks[name] = F.col(f"_str_{slot}").isNotNull() & F.col(f"_micros_{slot}").isNull()
+                elif check == "out_of_range":
+                    m = _stored_micros(spec, f, slot)
+                    checks[name] = (m < STORED_TIME_MIN) | (m > STORED_TIME_MAX)
+                elif check == "missing":
+                    checks[name] = _missing(f, slot)
+                else:
+                    checks[name] = F.coalesce(F.length(F.col(f"_str_{slot}")), F.lit(0)) > f.max_length
+    return checks
+
+
 def _spec_error(spec: TopicSpec) -> Column:
-    slots = {f: _slot(f) for f in spec.fields}
-    bad_type = F.lit(False)
-    bad_time = F.lit(False)
-    missing = F.lit(False)
-    too_long = F.lit(False)
-    out_of_range = F.lit(False)
-    for f, slot in slots.items():
-        bad_type = bad_type | ~_type_ok(f, slot)
-        if f.kind == TIME:
-            bad_time = bad_time | (F.col(f"_str_{slot}").isNotNull() & F.col(f"_micros_{slot}").isNull())
-            if spec.check_time_range:
-                m = _stored_micros(spec, f, slot)
-                out_of_range = out_of_range | (m < STORED_TIME_MIN) | (m > STORED_TIME_MAX)
-        if f.required:
-            missing = missing | _missing(f, slot)
-        if f.max_length is not None:
-            too_long = too_long | (F.coalesce(F.length(F.col(f"_str_{slot}")), F.lit(0)) > f.max_length)
+    flags = {k: F.lit(False) for k in ("bad_type", "bad_time", "missing", "too_long", "out_of_range")}
+    for f in spec.fields:
+        for check, name in _check_names(spec, f).items():
+            flags[check] = flags[check] | F.coalesce(F.col(name), F.lit(False))
+    bad_type, bad_time, missing = flags["bad_type"], flags["bad_time"], flags["missing"]
+    too_long, out_of_range = flags["too_long"], flags["out_of_range"]
     return (
         F.when(F.col("_value_null"), F.lit("null_value"))
         .when(~F.col("_strict"), F.lit("malformed_json"))
