@@ -83,15 +83,14 @@ def decode_fields(
         *step2.columns,
         strict.alias("_strict"),
         F.regexp_extract("message", r"^[ \t\n\r]*(.)", 1).alias("_lead"),
-    ).withColumn(
-        "_doc",
-        F.when(F.col("_strict") & (F.col("_lead") == "{"), F.try_variant_get("_wrapped", "$[0]", "variant")),
     )
 
     slots = _fields(specs)
     field_cols: list[Column] = []
+    is_object = F.col("_strict") & (F.col("_lead") == "{")
     for slot, f in slots.items():
-        field_cols.append(F.try_variant_get("_doc", _path(f.name), "variant").alias(f"_var_{slot}"))
+        field = F.try_variant_get("_wrapped", "$[0]" + _path(f.name)[1:], "variant")
+        field_cols.append(F.when(is_object, field).alias(f"_var_{slot}"))
     step4 = step3.select(*[c for c in step3.columns if c != "_wrapped"], *field_cols)
 
     typed: list[Column] = []
