@@ -9,9 +9,6 @@ from streamledger.operators.decode import decode_fields
 from streamledger.operators.positions import INGEST_GROUP, group_positions
 from streamledger.spec import SESSION_SPECS
 
-STATE_KINDS = {"LogIn": ("login", "login_id"), "LogOut": ("logout", "logout_id")}
-
-
 def compact_state(state: DataFrame, id_column: str) -> DataFrame:
     """One row per exact session id: smallest id and its values, max time, first insert, last update."""
     value_columns = [c for c in state.columns if c not in (id_column, "session_id", "time", "insert_date", "update_date")]

@@ -40,11 +40,6 @@ def now_utc() -> _dt.datetime:
     return t.replace(microsecond=t.microsecond // 1000 * 1000)
 
 
-def _max_id(df: DataFrame, column: str) -> int:
-    value = df.agg(F.max(column)).first()[0]
-    return int(value) if value is not None else 0
-
-
 # Above this many (topic, partition) ranges in one batch, stored rows are not narrowed.
 MAX_NARROWING_RANGES = 500
 
@@ -81,12 +76,18 @@ def next_ids(store: BatchStore, batch_id: int, tables: dict[str, str]) -> dict[s
         r["table"]: r["max_id"]
         for r in store.read("ids", before=batch_id).groupBy("table").agg(F.max("max_id").alias("max_id")).collect()
     }
-    out = {}
+    out = {t: int(recorded[t]) + 1 for t in tables if recorded.get(t) is not None}
+    scans = None
     for table, id_column in tables.items():
-        if recorded.get(table) is not None:
-            out[table] = int(recorded[table]) + 1
-        else:
-            out[table] = _max_id(store.read(table, before=batch_id), id_column) + 1
+        if table in out:
+            continue
+        one = store.read(table, before=batch_id).agg(F.max(id_column).alias("m")).select(
+            F.lit(table).alias("t"), "m"
+        )
+        scans = one if scans is None else scans.unionByName(one)
+    if scans is not None:
+        for r in scans.collect():
+            out[r["t"]] = int(r["m"] or 0) + 1
     return out
 
 
