@@ -28,5 +28,11 @@ def reference_sql(name: str) -> str:
     return text
 
 
+def over_decoded(select: str) -> str:
+    """A query over the ``decoded`` and ``valid_records`` relations of every delivery."""
+    body = "\n".join(line for line in (_HERE / "decoded.sql").read_text().splitlines() if not line.startswith("--"))
+    return "WITH " + body + "\n" + select
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _PARTS)
