@@ -64,3 +64,16 @@ def test_published_records_decode_back_to_their_rows(spark, sf001):
                                                            F.col("time").alias("t"), F.col("session_id").alias("s")), "offset")
     assert got.where("error is not null").count() == 0
     assert got.where("email <=> e and time <=> t and session_id <=> s").count() == login_rows.count()
+
+
+def test_streaming_dead_letters_store_each_failure_once(spark, odd):
+    from compare import assert_same, duck
+    from streamledger.plans.sql import over_decoded
+    from streamledger.streaming.ingest import dead_letter_stream
+
+    got = dead_letter_stream(spark, odd)
+    assert got.select("error_id").distinct().count() == got.count()
+    want = over_decoded(
+        'SELECT DISTINCT topic, "partition", "offset", message, message_hash, error FROM decoded WHERE error IS NOT NULL'
+    )
+    assert_same(got.drop("error_id"), duck(odd), want)
