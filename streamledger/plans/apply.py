@@ -44,15 +44,22 @@ def now_utc() -> _dt.datetime:
 MAX_NARROWING_RANGES = 500
 
 
-def offset_ranges(rows: DataFrame) -> Column | None:
-    """A filter selecting stored rows inside the batch's offset range of each partition.
+def batch_ranges(rows: DataFrame) -> list:
+    """The batch's offset range per (topic, partition), at most one more than the narrowing limit.
 
-    The ranges are one row per (topic, partition) in the batch, a table bounded by
-    the source's partition count; they are collected and written as a predicate, so
-    Parquet scans of the stored tables skip row groups outside them.
+    One row per partition of the source, a table bounded by its partition count; an
+    empty list means an empty batch.
     """
     ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    found = ranges.limit(MAX_NARROWING_RANGES + 1).collect()
+    return ranges.limit(MAX_NARROWING_RANGES + 1).collect()
+
+
+def offset_ranges(found: list) -> Column | None:
+    """A filter selecting stored rows inside the batch's offset range of each partition.
+
+    Written as a predicate, it reaches the Parquet scans of the stored tables, which
+    skip row groups outside the ranges.
+    """
     if not found or len(found) > MAX_NARROWING_RANGES:
         return None
     cond = None
@@ -120,11 +127,12 @@ def apply_batch(
         *sorted({f.column for s in specs for f in s.fields}),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if decoded.isEmpty():
+        ranges = batch_ranges(decoded)
+        if not ranges:
             return None
         result = BatchResult(batch_id, tuple(outputs))
 
-        narrowing = offset_ranges(decoded) if ("dead_letters" in outputs or "message_ledger" in outputs) else None
+        narrowing = offset_ranges(ranges) if ("dead_letters" in outputs or "message_ledger" in outputs) else None
         written: dict[str, str] = {}
         if "dead_letters" in outputs:
             written["dead_letters"] = "error_id"

@@ -25,6 +25,7 @@ from streamledger.sources.tables import (
 
 BATCH = "batch_id"
 OFFSETS = "offsets"
+SNAPSHOT = "__snapshot"
 
 IDS_SCHEMA = T.StructType([T.StructField("table", T.StringType()), T.StructField("max_id", T.LongType())])
 
@@ -81,17 +82,41 @@ class BatchStore:
         done = self.committed()
         return done[-1] if done else -1
 
+    def _snapshot(self, table: str, before: int | None) -> int | None:
+        """The newest compacted snapshot of a table usable by a reader of batches below ``before``."""
+        fs, p = self._fs(f"{self.root}/{table}{SNAPSHOT}")
+        if not fs.exists(p):
+            return None
+        marks = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("upto="):
+                done = self._fs(f"{status.getPath().toString()}/_SUCCESS")
+                if done[0].exists(done[1]):
+                    marks.append(int(name.split("=", 1)[1]))
+        usable = [m for m in marks if before is None or m < before]
+        return max(usable) if usable else None
+
     def read(self, table: str, before: int | None = None) -> DataFrame:
-        """Rows of the table from the base and from committed batches below ``before``."""
+        """Rows of the table from the base and from committed batches below ``before``.
+
+        After a compaction, the snapshot replaces the base and the batches it covers.
+        """
         schema = self.schemas[table]
         limit = self.last_committed()
         parts: list[DataFrame] = []
+        upto = self._snapshot(table, before)
         base = self.bases.get(table)
-        if base:
+        if upto is not None:
+            snap = f"{self.root}/{table}{SNAPSHOT}/upto={upto}"
+            parts.append(self.spark.read.schema(_with_batch(schema)).parquet(snap))
+        elif base:
             parts.append(self.spark.read.schema(schema).parquet(base).withColumn(BATCH, F.lit(-1).cast("long")))
         if self._batch_ids(table):
             rows = self.spark.read.schema(_with_batch(schema)).parquet(self.path(table))
             cond = F.col(BATCH) <= limit
+            if upto is not None:
+                cond = cond & (F.col(BATCH) > upto)
             if before is not None:
                 cond = cond & (F.col(BATCH) < before)
             parts.append(rows.where(cond))
@@ -131,6 +156,20 @@ class BatchStore:
         """Write the batch's commit entry; only now do its rows become visible."""
         self.write(OFFSETS, batch_id, offsets)
 
+    def compact(self, table: str, id_column: str) -> int:
+        """Write the latest version of every row id up to the last committed batch as a snapshot.
+
+        Readers then start from the snapshot instead of the base and every covered
+        batch; the batch folders stay in place and are simply no longer read.
+        Returns the batch the snapshot covers.
+        """
+        upto = self.last_committed()
+        cols = [f.name for f in self.schemas[table].fields]
+        rows = self.read(table)
+        latest = rows.groupBy(id_column).agg(F.max_by(F.struct(*cols, BATCH), F.col(BATCH)).alias("_row"))
+        latest.select("_row.*").write.mode("overwrite").parquet(f"{self.root}/{table}{SNAPSHOT}/upto={upto}")
+        return upto
+
     def positions(self) -> DataFrame:
         """Committed position per partition: the largest next offset committed."""
         return self.read(OFFSETS).groupBy("group_id", "topic", "partition").agg(

@@ -135,3 +135,18 @@ def test_reapplying_a_batch_changes_nothing(spark):
     apply_batch(s, recs, 1, TS, order_prefix=("b",), keep=("b",))
     for table in ("login", "logout", "message_ledger", "dead_letters"):
         assert s.read(table).where(F.col("batch_id") == 1).count() == 0
+
+
+def test_compacted_state_reads_the_same(spark):
+    recs = _mixed(spark)
+    s = apply_in_batches(spark, recs, "b", store(spark))
+    before = sorted(tuple(r) for r in session_table_state(s).collect())
+    versions = s.read("login").count()
+    s.compact("login", "login_id")
+    s.compact("logout", "logout_id")
+    assert sorted(tuple(r) for r in session_table_state(s).collect()) == before
+    assert s.read("login").count() <= versions
+    more = records(spark, [("LogIn", 0, 500, login("late", t(23), "s1"), 500)]).withColumn("b", F.lit(99).cast("long"))
+    apply_batch(s, more, s.last_committed() + 1, TS, keep=("b",), order_prefix=("b",))
+    after = {r.session_id: r for r in s.current("login", "login_id").collect()}
+    assert after["s1"].time == when(23)
