@@ -25,7 +25,9 @@ from streamledger.operators.decode import (
     spec_rows,
     valid,
 )
-from streamledger.session import use_utc
+from streamledger.operators.batching import batch_metrics as metrics
+from streamledger.operators.batching import size_batches
+from streamledger.session import shared_dir, use_utc
 from streamledger.sources.records import RECORDS_TABLE, read_records, table_path
 from streamledger.sources.tables import read_table
 from streamledger.spec import LOGIN, LOGOUT
@@ -311,17 +313,11 @@ def failure_samples(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
 
 def batch_by_size(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
     """Flush batches of ``size`` records per topic in arrival order, failures included."""
-    from streamledger.operators.batching import size_batches
-    from streamledger.session import shared_dir
-
     shared_dir(spark)
     return size_batches(decoded_with_time(spark, tables_dir), size)
 
 
 def batch_metrics(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
     """Per flush batch: rows received, valid and failed, sessions touched, offsets reached."""
-    from streamledger.operators.batching import batch_metrics as metrics
-    from streamledger.session import shared_dir
-
     shared_dir(spark)
     return metrics(decoded_with_time(spark, tables_dir), size)

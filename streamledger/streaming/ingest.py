@@ -40,8 +40,9 @@ class IngestSettings:
     """Settings of the ingestion service.
 
     ``source`` is a folder of record files, or ``kafka://host:port[,host:port]`` for a
-    broker. ``batch_size`` caps a micro-batch (records on Kafka, files offline) and
-    ``batch_timeout`` is the processing-time trigger that flushes a partial batch.
+    broker. On a broker ``batch_size`` caps the records of a micro-batch; offline,
+    ``files_per_trigger`` caps its files. ``batch_timeout`` is the processing-time
+    trigger that flushes a partial batch; ``parallelism`` the minimum source splits.
     """
 
     source: str
@@ -52,6 +53,7 @@ class IngestSettings:
     batch_timeout: str = "15 seconds"
     parallelism: int | None = None
     checkpoint: str | None = None
+    files_per_trigger: int | None = None
     specs: Sequence[TopicSpec] = field(default=SESSION_SPECS)
 
 
@@ -65,7 +67,7 @@ def record_stream(spark: SparkSession, settings: IngestSettings) -> DataFrame:
             min_partitions=settings.parallelism,
         )
         return read_kafka_stream(spark, options)
-    return read_record_stream(spark, settings.source)
+    return read_record_stream(spark, settings.source, settings.files_per_trigger)
 
 
 def start_ingest(
