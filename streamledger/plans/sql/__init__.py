@@ -28,10 +28,15 @@ def reference_sql(name: str) -> str:
     return text
 
 
-def over_decoded(select: str) -> str:
-    """A query over the ``decoded`` and ``valid_records`` relations of every delivery."""
+def over_decoded(select: str, records: str | None = None) -> str:
+    """A query over the ``decoded`` and ``valid_records`` relations of every delivery.
+
+    ``records``, when given, is a query producing rows of the record layout that
+    stands in for the ``topic_records`` table.
+    """
     body = "\n".join(line for line in (_HERE / "decoded.sql").read_text().splitlines() if not line.startswith("--"))
-    return "WITH " + body + "\n" + select
+    head = "WITH " if records is None else f"WITH topic_records AS (\n{records}\n),\n"
+    return head + body + "\n" + select
 
 
 def available() -> list[str]:
