@@ -189,3 +189,74 @@ def login_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First email and latest stored login time per session, from all valid logins."""
     rows = valid(decode_fields(_records(spark, tables_dir))).where(F.col("topic") == LOGIN.topic)
     return session_state(rows).select("session_id", "email", "time")
+
+
+def _apply_topic(spark, tables_dir, spec, outputs, job, batch_ts=None, output_dir=None) -> tuple[BatchStore, int]:
+    store = open_store(spark, tables_dir, output_dir, job)
+    batch_id = store.last_committed() + 1
+    rows = _records(spark, tables_dir).where(F.col("topic") == spec.topic)
+    apply_batch(store, rows, batch_id, batch_ts or now_utc(), outputs=outputs)
+    return store, batch_id
+
+
+def login_upsert(spark: SparkSession, tables_dir: str, batch_ts: _dt.datetime | None = None,
+                 output_dir: str | None = None) -> DataFrame:
+    """Only the state merge of logins into the stored login table; returns the whole new table."""
+    store, _ = _apply_topic(spark, tables_dir, LOGIN, ("state",), "login_upsert", batch_ts, output_dir)
+    return store.current("login", "login_id").select(*[f.name for f in store.schemas["login"].fields])
+
+
+def logout_upsert(spark: SparkSession, tables_dir: str, batch_ts: _dt.datetime | None = None,
+                  output_dir: str | None = None) -> DataFrame:
+    """Only the state merge of logouts into the stored logout table; returns the whole new table."""
+    store, _ = _apply_topic(spark, tables_dir, LOGOUT, ("state",), "logout_upsert", batch_ts, output_dir)
+    return store.current("logout", "logout_id").select(*[f.name for f in store.schemas["logout"].fields])
+
+
+def login_ledger_merge(spark: SparkSession, tables_dir: str, batch_ts: _dt.datetime | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """Insert-only merge of valid login payloads into the ledger; returns the inserted rows."""
+    store, batch_id = _apply_topic(spark, tables_dir, LOGIN, ("message_ledger",), "login_ledger_merge", batch_ts,
+                                   output_dir)
+    return _hex(_batch_rows(store, "message_ledger", batch_id))
+
+
+def logout_ledger_merge(spark: SparkSession, tables_dir: str, batch_ts: _dt.datetime | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Insert-only merge of valid logout payloads into the ledger; returns the inserted rows."""
+    store, batch_id = _apply_topic(spark, tables_dir, LOGOUT, ("message_ledger",), "logout_ledger_merge", batch_ts,
+                                   output_dir)
+    return _hex(_batch_rows(store, "message_ledger", batch_id))
+
+
+def _changed_state(store: BatchStore, batch_id: int) -> DataFrame:
+    login = _batch_rows(store, "login", batch_id).select(
+        F.lit("login").alias("kind"), F.col("login_id").alias("row_id"), "session_id", "time", "insert_date",
+        "update_date",
+    )
+    logout = _batch_rows(store, "logout", batch_id).select(
+        F.lit("logout").alias("kind"), F.col("logout_id").alias("row_id"), "session_id", "time", "insert_date",
+        "update_date",
+    )
+    return login.unionByName(logout)
+
+
+def audit_timestamps(spark: SparkSession, tables_dir: str, batch_ts: _dt.datetime | None = None,
+                     output_dir: str | None = None) -> DataFrame:
+    """The state rows a backfill inserts or advances, with the insert and update stamps it gives them."""
+    store, batch_id = _apply_all(spark, tables_dir, output_dir, "audit_timestamps", ("state",), batch_ts=batch_ts)
+    return _changed_state(store, batch_id)
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ids a backfill gives new rows (logins, logouts, dead letters), next to the largest id stored before."""
+    store, batch_id = _apply_all(spark, tables_dir, output_dir, "surrogate_keys", ALL_OUTPUTS)
+    out = None
+    for table, id_column in (("login", "login_id"), ("logout", "logout_id"), ("dead_letters", "error_id")):
+        previous = store.read(table).where(F.col("batch_id") < batch_id).agg(F.max(id_column)).first()[0]
+        previous = int(previous) if previous is not None else 0
+        fresh = _batch_rows(store, table, batch_id).where(F.col(id_column) > previous).select(
+            F.lit(table).alias("table"), F.col(id_column).alias("row_id"), F.lit(previous).cast("long").alias("previous_max")
+        )
+        out = fresh if out is None else out.unionByName(fresh)
+    return out

@@ -30,7 +30,7 @@ from streamledger.operators.batching import size_batches
 from streamledger.session import shared_dir, use_utc
 from streamledger.sources.records import RECORDS_TABLE, read_records, table_path
 from streamledger.sources.tables import read_table
-from streamledger.spec import LOGIN, LOGOUT
+from streamledger.spec import LOGIN, LOGOUT, SESSION_SPECS
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,3 +321,59 @@ def batch_metrics(spark: SparkSession, tables_dir: str, size: int = 100) -> Data
     """Per flush batch: rows received, valid and failed, sessions touched, offsets reached."""
     shared_dir(spark)
     return metrics(decoded_with_time(spark, tables_dir), size)
+
+
+def schema_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic name: the spec its payloads decode with (null for unknown topics) and its fields."""
+    specs = spark.createDataFrame(
+        [(s.topic, s.table, [f"{f.name}:{f.kind}" for f in s.fields]) for s in SESSION_SPECS],
+        "topic string, spec string, fields array<string>",
+    )
+    counts = records(spark, tables_dir).groupBy("topic").agg(F.count(F.lit(1)).alias("deliveries"))
+    return counts.join(specs, "topic", "left").select("topic", "spec", "fields", "deliveries")
+
+
+def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery as an envelope: position, payload, fingerprint, typed item (null on failure), error."""
+    d = decoded(spark, tables_dir)
+    item = F.when(
+        F.col("error").isNull(),
+        F.struct(F.col("email").alias("Email"), F.col("time").alias("Time"), F.col("session_id").alias("SessionId")),
+    )
+    return d.select("topic", "partition", "offset", "message", item.alias("item"), "error", "message_hash")
+
+
+def ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records projected to the ledger's columns, repeats kept."""
+    d = valid(decoded(spark, tables_dir))
+    return d.select("topic", "partition", "offset", "message", "message_hash")
+
+
+def dead_letter_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows a batch over all records offers the dead-letter table: one per failed position and payload."""
+    rows = dead_letter_rows(decoded(spark, tables_dir))
+    return rows.dropDuplicates(["topic", "partition", "offset", "message_hash"])
+
+
+def offset_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition: deliveries, failures, largest offset seen and the next offset to read."""
+    d = decoded(spark, tables_dir)
+    return d.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("error").isNotNull()).alias("failed"),
+        F.max("offset").alias("max_offset"),
+        (F.max("offset") + 1).alias("next_offset"),
+    )
+
+
+def arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and session: the arrival (partition, offset, time) of the record that decides first values."""
+    rows = _valid_with_arrival(spark, tables_dir)
+    first = F.min(F.struct("partition", "offset", "timestamp")).alias("_first")
+    return rows.groupBy("topic", "session_id").agg(first, F.count(F.lit(1)).alias("records")).select(
+        "topic", "session_id",
+        F.col("_first.partition").alias("first_partition"),
+        F.col("_first.offset").alias("first_offset"),
+        F.col("_first.timestamp").alias("first_timestamp"),
+        "records",
+    )
