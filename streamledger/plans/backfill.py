@@ -58,7 +58,7 @@ def ingest_topic(spark: SparkSession, tables_dir: str, spec: TopicSpec, batch_ts
     """
     store = open_store(spark, tables_dir, output_dir, f"{spec.table}_ingest")
     rows = _records(spark, tables_dir).where(F.col("topic") == spec.topic)
-    apply_batch(store, rows, store.last_committed() + 1, batch_ts or now_utc(), specs=SESSION_SPECS if spec in SESSION_SPECS else (spec,))
+    apply_batch(store, rows, store.last_committed() + 1, batch_ts or now_utc(), specs=(spec,))
     return store.current(spec.table, spec.row_id).select(*[f.name for f in store.schemas[spec.table].fields])
 
 
@@ -195,7 +195,7 @@ def _apply_topic(spark, tables_dir, spec, outputs, job, batch_ts=None, output_di
     store = open_store(spark, tables_dir, output_dir, job)
     batch_id = store.last_committed() + 1
     rows = _records(spark, tables_dir).where(F.col("topic") == spec.topic)
-    apply_batch(store, rows, batch_id, batch_ts or now_utc(), outputs=outputs)
+    apply_batch(store, rows, batch_id, batch_ts or now_utc(), specs=(spec,), outputs=outputs)
     return store, batch_id
 
 
