@@ -29,7 +29,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="streamledger-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
