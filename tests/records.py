@@ -1,4 +1,4 @@
-"""Small record sets built by the tests."""
+"""Small record sets built by the tests; every payload is made up for the test."""
 
 from __future__ import annotations
 

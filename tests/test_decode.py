@@ -19,7 +19,8 @@ def _records(spark, rows):
     return spark.createDataFrame(data, RECORD_SCHEMA)
 
 
-# Hand-written decode cases: (topic, payload, expected code).
+# Hand-written decode cases, made up for the test, some deliberately corrupted:
+# (topic, payload, expected code).
 CASES = [
     ("LogOut", '{"SessionId":"a","Time":' + T10 + "}", None),
     ("LogOut", '{"SessionId":"a","Time":' + T10 + ',"Extra":1}', None),

@@ -78,6 +78,7 @@ def test_ledger_keeps_each_position_and_payload_once(spark):
 
 def test_dead_letters_once_and_ids_increase(spark):
     s = store(spark)
+    # Deliberately broken payloads, made up for the test.
     bad = [("LogIn", 0, 0, "{"), ("LogIn", 0, 0, "{"), ("LogOut", 1, 5, None), ("Other", 0, 0, "{}")]
     apply_batch(s, records(spark, bad), 0, TS)
     first = s.read("dead_letters").collect()

@@ -12,6 +12,7 @@ from records import login, logout, records
 
 
 def _rows(lo, hi):
+    # Made-up deliveries, one deliberately truncated payload per chunk.
     out = []
     for i in range(lo, hi):
         out.append(("LogIn", i % 2, i, login(f"e{i % 3}", f"2024-01-01T10:{i:02d}:00Z", f"s{i % 4}"), i))
