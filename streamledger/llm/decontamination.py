@@ -68,13 +68,40 @@ class ItemIndex:
             for word, score in weight.items():
                 postings[word].append((at, score / least))
         self.vocabulary = {word: i for i, word in enumerate(postings, 1)}
+        self.scores: list[dict[int, float]] = [{} for _ in texts]
+        for word, found in postings.items():
+            for at, weight in found:
+                self.scores[at][self.vocabulary[word]] = weight
         self.ids = [[at for at, _ in found] for found in postings.values()]
         self.weights = [[weight for _, weight in found] for found in postings.values()]
         self.block_most = [[max(w[i : i + BLOCK]) for i in range(0, len(w), BLOCK)] for w in self.weights]
         self.most = np.array([0.0, *(max(w) for w in self.weights)])
+        # Frequent words that give no item more than half of what it needs: all of them
+        # together add at most ``slack``, so a passage needs the rest from rarer words.
+        self.rarer, filler = self.most.copy(), np.zeros(len(texts))
+        for i in sorted(range(len(self.ids)), key=lambda i: -len(self.ids[i])):
+            added = filler[self.ids[i]] + self.weights[i]
+            if added.max() <= 0.5:
+                filler[self.ids[i]] = added
+                self.rarer[i + 1] = 0.0
+        self.slack = float(filler.max(initial=0.0))
 
     def retrieve(self, terms: list[int]) -> list[int]:
-        """Every item whose score for the distinct ``terms`` reaches 1."""
+        """Every item whose score for the distinct ``terms`` reaches 1, in order.
+
+        The rarer words' postings are walked for what the frequent ones cannot add; the
+        few items that get so far are scored in full.
+        """
+        rarer = [t for t in terms if self.rarer[t]]
+        frequent = [t for t in terms if not self.rarer[t]]
+        scored = [
+            (at, score + sum(self.scores[at].get(t, 0.0) for t in frequent))
+            for at, score in self.walk(rarer, 1 - self.slack)
+        ]
+        return [at for at, score in scored if score >= 1 - 1e-9]
+
+    def walk(self, terms: list[int], least: float) -> list[tuple[int, float]]:
+        """Block-max WAND: the items that reach ``least`` by the given terms, with their scores."""
         lists = [[0, self.ids[t - 1], self.weights[t - 1], self.block_most[t - 1], float(self.most[t])] for t in terms]
         found = []
         while lists:
@@ -82,7 +109,7 @@ class ItemIndex:
             bound, pivot = 0.0, None
             for i, x in enumerate(lists):
                 bound += x[4]
-                if bound >= 1:
+                if bound >= least:
                     pivot = i
                     break
             if pivot is None:
@@ -93,7 +120,7 @@ class ItemIndex:
             ahead = lists[: pivot + 1]
             places = [bisect_left(x[1], item, x[0]) for x in ahead]
             blocks = [(x, at // BLOCK) for x, at in zip(ahead, places) if at < len(x[1])]
-            if sum(x[3][block] for x, block in blocks) < 1:
+            if sum(x[3][block] for x, block in blocks) < least:
                 # No item of these blocks can reach the threshold: go past the first to end.
                 ends = [x[1][min(len(x[1]), (block + 1) * BLOCK) - 1] + 1 for x, block in blocks]
                 if pivot + 1 < len(lists):
@@ -101,8 +128,8 @@ class ItemIndex:
                 item = max(item + 1, min(ends))
             else:
                 score = sum(x[2][at] for x, at in zip(ahead, places) if at < len(x[1]) and x[1][at] == item)
-                if score >= 1:
-                    found.append(item)
+                if score >= least:
+                    found.append((item, score))
                 item += 1
             for x in ahead:
                 x[0] = bisect_left(x[1], item, x[0])
@@ -116,14 +143,13 @@ class ItemIndex:
         step = self.longest + SHINGLE_WORDS
         if not step or not terms.any():
             return []
-        # Passages of two steps, one step apart, hold every place of an item whole. Their
-        # words' largest weights bound any item's score.
-        sums = np.add.reduceat(self.most[terms], np.arange(0, len(terms), step))
+        # Passages of two steps, one step apart, hold every place of an item whole.
+        sums = np.add.reduceat(self.rarer[terms], np.arange(0, len(terms), step))
         best: dict[int, dict] = {}
-        for i in np.flatnonzero(sums + np.append(sums[1:], 0) >= 1).tolist():
+        for i in np.flatnonzero(sums + np.append(sums[1:], 0) + self.slack >= 1).tolist():
             passage = terms[i * step : (i + 2) * step]
             distinct = np.unique(passage[passage > 0])
-            if self.most[distinct].sum() < 1:
+            if self.rarer[distinct].sum() + self.slack < 1:
                 continue
             retrieved = self.retrieve(distinct.tolist())
             held = set(shingles(words[i * step : (i + 2) * step])) if retrieved else set()

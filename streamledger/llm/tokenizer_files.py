@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-CHUNKS_KEPT = 500_000
+CHUNKS_KEPT = 800_000
 TEXTS_AT_ONCE = 256
 CHARS_AT_ONCE = 2_000_000
 
@@ -48,9 +48,9 @@ def slices(texts: list[str]) -> Iterator[list[str]]:
 class ChunkTable:
     """Ids of chunks met so far, as little-endian bytes of the narrowest type that holds the ``vocabulary``.
 
-    ``encode`` gives the ids of chunks that follow a space (the space is not part of the
-    key), ``encode_text`` those of whole texts, and ``plain`` says whether a text may be
-    cut at its spaces. The table starts anew when it holds ``kept`` chunks.
+    A chunk begins with a space, which is not part of its key, or with a line end.
+    ``encode`` gives the ids of chunks, ``encode_text`` those of whole texts, and ``plain``
+    says whether a text may be cut. The table starts anew when it holds ``kept`` chunks.
     """
 
     def __init__(
@@ -72,7 +72,7 @@ class ChunkTable:
     def _ids(self, texts: list[str]) -> list[bytes]:
         if len(self.table) > self.kept:
             self.table.clear()
-        chunks = [text.split(" ") if self.plain(text) else [text] for text in texts]
+        chunks = [text.replace("\n", " \n").split(" ") if self.plain(text) else [text] for text in texts]
         heads = self.encode_text([parts[0] for parts in chunks])
         find = self.table.get
         found = [list(map(find, parts[1:])) for parts in chunks]
@@ -105,19 +105,19 @@ def byte_level(model: bytes) -> ChunkTable:
         and not spec.get("normalizer") and spec["model"]["type"] == "BPE"
     )
     special = [token["content"] for token in spec.get("added_tokens", ())]
-    space_before_space = re.compile(r" (?!\S)")
+    space_before_space = re.compile(r"[ \n](?!\S)")
     opens = np.zeros(tokenizer.get_vocab_size(), bool)
-    opens[[i for piece, i in tokenizer.get_vocab().items() if piece.startswith("Ġ")]] = True
+    opens[[i for piece, i in tokenizer.get_vocab().items() if piece[0] in "ĠĊ"]] = True
 
     def encode_text(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype).tobytes() for x in found]
 
     def encode(chunks: list[str]) -> list[bytes]:
-        """All in one text: only the first token of a chunk starts with a space."""
+        """All in one text: only the first token of a chunk starts with a space or line end."""
         if not chunks:
             return []
-        joined = "".join(f" {x}" for x in chunks)
+        joined = "".join(x if x[0] == "\n" else f" {x}" for x in chunks)
         ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype)
         at = np.append(np.flatnonzero(opens[ids]), len(ids)) * ids.itemsize
         raw = ids.tobytes()
@@ -136,7 +136,8 @@ def pieces(model: bytes) -> ChunkTable:
     dtype = id_type(processor.get_piece_size())
     marker = "▁"
     vocabulary = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
-    crossing = any(marker in piece.lstrip(marker) for piece in vocabulary)
+    crossing = any(marker in piece.lstrip(marker) or "\n" in piece for piece in vocabulary)
+    space_before_space = re.compile(r"[ \n](?![^ \n])")
     # A normaliser could change texts across spaces; one that changes nothing keeps this probe.
     probe = " ﬁ 　 a"
     unchanged = processor.decode(processor.encode(probe)) == probe
@@ -145,10 +146,14 @@ def pieces(model: bytes) -> ChunkTable:
         return [np.array(ids, dtype).tobytes() for ids in processor.encode(texts, num_threads=1)]
 
     def plain(text: str) -> bool:
-        return unchanged and not crossing and bool(text) and text[0] != " " and text[-1] != " " and "  " not in text and marker not in text
+        return unchanged and not crossing and not space_before_space.search(text) and text[:1] not in (" ", "\n") and marker not in text
 
-    # The library puts a marker before each text: that is the chunk's space.
-    return ChunkTable(encode_text, encode_text, plain, processor.get_piece_size())
+    def encode(chunks: list[str]) -> list[bytes]:
+        """The library puts a marker before each text: the chunk's space, or one too many before a line end."""
+        width = np.dtype(dtype).itemsize
+        return [ids[width:] if x[0] == "\n" else ids for x, ids in zip(chunks, encode_text(chunks))]
+
+    return ChunkTable(encode, encode_text, plain, processor.get_piece_size())
 
 
 @functools.lru_cache(maxsize=2)

@@ -13,6 +13,7 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,13 @@ EPOCHS = 40
 
 
 def spelling(word: str) -> list[str]:
-    """What the field sees of a lower-case word: itself, its beginnings, its end."""
-    return [f"={word}", *(f"^{word[:n]}" for n in range(3, min(8, len(word) + 1))), f"{word[-3:]}$"]
+    """What the field sees of a lower-case word: itself and its beginnings of 3 to 7 letters."""
+    return [f"={word}", *[word[:n] for n in range(3, min(8, len(word) + 1))]]
 
 
 def features(word: str) -> list[int]:
     """Hashed features of a word."""
-    return [zlib.crc32(x.encode("utf-8", "surrogatepass")) % FEATURES for x in spelling(word)]
+    return [zlib.crc32(x.encode("utf-8", "surrogatepass")) & (FEATURES - 1) for x in spelling(word)]
 
 
 def marginals(toxic: np.ndarray, first: np.ndarray, start: np.ndarray, move: np.ndarray) -> np.ndarray:
@@ -114,8 +115,12 @@ class ToxicityModel:
         """Potential of tag 1 for each lower-case word."""
         if len(self.seen) > WORDS_KEPT:
             self.seen.clear()
-        for word in set(words).difference(self.seen):
-            self.seen[word] = float(np.exp(np.clip(sum(self.weights[features(word)]), -15, 15)))
+        new = list(set(words).difference(self.seen))
+        if new:
+            found = [features(word) for word in new]
+            starts = np.cumsum([0, *(len(x) for x in found[:-1])])
+            sums = np.add.reduceat(self.weights[np.fromiter(chain.from_iterable(found), "int64")], starts)
+            self.seen.update(zip(new, np.exp(np.clip(sums, -15, 15)).tolist()))
         return np.fromiter(map(self.seen.__getitem__, words), float, len(words))
 
     def tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +194,7 @@ def train(rows: list[tuple[str, int]]) -> ToxicityModel:
     # Documents with each spelling, by label.
     common = [Counter(), Counter()]
     for own, label in zip(words, labels):
-        common[label].update({x for word in set(own) for x in spelling(word)[:-1]})
+        common[label].update({x for word in set(own) for x in spelling(word)})
     sizes = np.bincount(labels, minlength=2)
     marked = set()
     for name, a in common[1].items():
