@@ -32,7 +32,7 @@ SMOOTHING = 0.1
 #: Words whose counts every task holds; others are joined.
 COMMON_WORDS = 200_000
 SYMBOL_WORDS, CLASSES = 600, 400
-DIMENSIONS, NOISE, BATCH, RATE = 16, 32, 4096, 0.1
+DIMENSIONS, NOISE, BATCH, RATE = 8, 32, 512, 0.1
 TEXTS_AT_ONCE = 500
 
 
@@ -114,35 +114,43 @@ class LogBilinear:
     def new(cls, symbols: int, noise: np.ndarray) -> LogBilinear:
         """Starting weights, the same for every task."""
         draw = np.random.default_rng(1)
-        return cls(
+        start = [
             draw.normal(0, 0.1, (symbols, DIMENSIONS)), draw.normal(0, 0.1, (symbols, DIMENSIONS)),
             np.ones((2, DIMENSIONS)), np.log(noise),
-        )
+        ]
+        return cls(*(x.astype("float32") for x in start))
 
     def arrays(self) -> list[np.ndarray]:
         """All weights."""
         return [self.context, self.target, self.place, self.bias]
 
-    def learn(self, last: np.ndarray, second: np.ndarray, word: np.ndarray, noise: np.ndarray, draw, squares: list) -> None:
-        """One step: tell the words that came from words drawn by frequency, which the whole batch shares."""
-        drawn = draw.choice(len(noise), NOISE, p=noise)
+    def learn(
+        self, last: np.ndarray, second: np.ndarray, word: np.ndarray, drawn: np.ndarray, odds: np.ndarray, squares: list
+    ) -> None:
+        """One step: tell the words that came from words ``drawn`` by frequency, which the whole batch shares.
+
+        ``odds`` has the log of how many of each symbol are expected among the drawn.
+        """
         a, b = self.context[last], self.context[second]
         hidden = a * self.place[0] + b * self.place[1]
         own = self.target[word]
-        true = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, own) + self.bias[word] - np.log(NOISE * noise[word])))
-        false = -1 / (1 + np.exp(-(hidden @ self.target[drawn].T + self.bias[drawn] - np.log(NOISE * noise[drawn]))))
+        true = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, own) + self.bias[word] - odds[word]))
+        false = -1 / (1 + np.exp(-(hidden @ self.target[drawn].T + self.bias[drawn] - odds[drawn])))
         back = true[:, None] * own + false @ self.target[drawn]
-        slopes = [np.zeros_like(x) for x in self.arrays()]
-        for rows, values in ((last, back * self.place[0]), (second, back * self.place[1])):
-            np.add.at(slopes[0], rows, values)
-        np.add.at(slopes[1], word, true[:, None] * hidden)
-        np.add.at(slopes[1], drawn, false.T @ hidden)
-        slopes[2] += [np.einsum("ij,ij->j", back, a), np.einsum("ij,ij->j", back, b)]
-        slopes[3] += np.bincount(word, true, len(noise))
-        np.add.at(slopes[3], drawn, false.sum(axis=0))
-        for x, slope, square in zip(self.arrays(), slopes, squares):
-            square += slope**2
-            x += RATE * slope / np.sqrt(square)
+        # Only rows that the batch touches move; one that it touches twice moves by the sum.
+        self.move(0, np.concatenate([last, second]), np.concatenate([back * self.place[0], back * self.place[1]]), squares)
+        self.move(1, np.concatenate([word, drawn]), np.concatenate([true[:, None] * hidden, false.T @ hidden]), squares)
+        self.move(2, np.arange(2), np.stack([np.einsum("ij,ij->j", back, a), np.einsum("ij,ij->j", back, b)]), squares)
+        self.move(3, np.concatenate([word, drawn]), np.concatenate([true, false.sum(axis=0)]), squares)
+
+    def move(self, which: int, rows: np.ndarray, slopes: np.ndarray, squares: list) -> None:
+        """Add to rows of one array, by steps that shrink with what a row has moved before."""
+        order = np.argsort(rows.astype("uint16"), kind="stable")
+        starts = np.flatnonzero(np.append(True, np.diff(rows[order]) != 0))
+        touched = rows[order[starts]]
+        total = np.add.reduceat(slopes[order], starts)
+        squares[which][touched] += total**2
+        self.arrays()[which][touched] += RATE * total / np.sqrt(squares[which][touched])
 
     @functools.cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,6 +218,7 @@ def train(texts: DataFrame, known: Vocabulary) -> LogBilinear:
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, draw, seen = shared.value, np.random.default_rng(2), 0
         noise = noise_of(own)
+        odds = np.log(NOISE * noise).astype("float32")
         model = LogBilinear.new(own.symbols, noise)
         squares = [np.full_like(x, 1.0) for x in model.arrays()]
         for batch in batches:
@@ -218,9 +227,9 @@ def train(texts: DataFrame, known: Vocabulary) -> LogBilinear:
                 _, symbols = own.read(words)
                 last, second = contexts(symbols, [len(x) for x in words], own.symbols - 1)
                 order = draw.permutation(len(symbols))
-                for at in range(0, len(order), BATCH):
-                    some = order[at : at + BATCH]
-                    model.learn(last[some], second[some], symbols[some], noise, draw, squares)
+                drawn = draw.choice(own.symbols, (-(-len(order) // BATCH), NOISE), p=noise)
+                for some, others in zip(np.split(order, range(BATCH, len(order), BATCH)), drawn):
+                    model.learn(last[some], second[some], symbols[some], others, odds, squares)
                 seen += len(symbols)
         if seen:
             yield packed(seen, model.arrays())
