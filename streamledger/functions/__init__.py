@@ -3,9 +3,11 @@
 from streamledger.functions.event_time import (
     STORED_TIME_MAX,
     STORED_TIME_MIN,
+    instant,
     micros_to_utc,
     parse_event_time,
     round_to_stored_micros,
+    stamp,
     stored_time,
     time_text_matches,
 )
@@ -16,6 +18,7 @@ __all__ = [
     "STORED_TIME_MAX",
     "STORED_TIME_MIN",
     "encode_record",
+    "instant",
     "json_string",
     "micros_to_utc",
     "parse_event_time",
@@ -23,6 +26,7 @@ __all__ = [
     "round_to_stored_micros",
     "sha1_binary",
     "sha1_hex",
+    "stamp",
     "stored_time",
     "time_text",
     "time_text_matches",

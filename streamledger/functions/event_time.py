@@ -26,6 +26,22 @@ _ZONE_PATTERN = r"(Z|[+-]\d\d:\d\d)$"
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
+def _utc_text(moment: _dt.datetime) -> str:
+    if moment.tzinfo:
+        moment = moment.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return moment.isoformat(sep=" ")
+
+
+def stamp(moment: _dt.datetime) -> Column:
+    """A UTC time as a zoneless literal, whatever the zones of the driver and the session."""
+    return F.lit(_utc_text(moment)).cast("timestamp_ntz")
+
+
+def instant(moment: _dt.datetime) -> Column:
+    """A UTC time as a literal instant, whatever the zones of the driver and the session."""
+    return F.lit(f"{_utc_text(moment)}+00:00").cast("timestamp")
+
+
 def _micros(d: _dt.datetime) -> int:
     delta = d - _EPOCH
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamledger.functions.event_time import stamp
 from streamledger.spec import AT_MAX_TIME, FIRST, MAX, TopicSpec
 
 ARRIVAL = ("partition", "offset", "timestamp")
@@ -67,7 +68,7 @@ def upsert(existing: DataFrame, reduced: DataFrame, spec: TopicSpec, batch_ts, f
     tasks. ``batch_ts`` stamps inserts (and updates, for specs that stamp them).
     """
     t = spec.time_column
-    ts = F.lit(batch_ts).cast("timestamp_ntz")
+    ts = stamp(batch_ts)
     joined = existing.alias("s").join(reduced.alias("b"), spec.key, "full_outer")
     is_new = F.col(f"s.{spec.row_id}").isNull()
     advances = F.col(f"b.{t}") > F.col(f"s.{t}")
@@ -117,7 +118,7 @@ def ledger_inserts(valid_rows: DataFrame, ledger: DataFrame, batch_ts) -> DataFr
     stored = ledger.select("topic", "partition", "offset", F.col("message_hash").alias("_hash"))
     return insert_if_absent(candidates, stored, key).select(
         "topic", "partition", "offset", "message", F.col("_hash").alias("message_hash"),
-        F.lit(batch_ts).cast("timestamp_ntz").alias("insert_date"),
+        stamp(batch_ts).alias("insert_date"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamledger.functions.event_time import HOUR_MICROS, truncate_broker_time, utc_date
+from streamledger.functions.event_time import HOUR_MICROS, instant, truncate_broker_time, utc_date
 
 ARRIVAL = ("partition", "offset", "timestamp")
 
@@ -157,6 +157,6 @@ def approx_sessions_hourly(valid_rows: DataFrame, rsd: float = 0.01) -> DataFram
 
 def state_as_of(valid_rows: DataFrame, as_of=None) -> DataFrame:
     """Session state from the records that had arrived by ``as_of`` (all records when None)."""
-    rows = valid_rows if as_of is None else valid_rows.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp"))
+    rows = valid_rows if as_of is None else valid_rows.where(F.col("timestamp") <= instant(as_of))
     state = session_state(rows)
     return state.select("topic", "session_id", "email", "time", "records")

@@ -15,13 +15,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from streamledger.operators.decode import decode_fields, failed, valid
 from streamledger.operators.merge import dead_letter_inserts, ledger_inserts, reduce_for_spec, upsert
 from streamledger.operators.positions import INGEST_GROUP, next_offsets
-from streamledger.sources.records import spread
 from streamledger.sources.store import BatchStore
 from streamledger.spec import SESSION_SPECS, TopicSpec
 
@@ -40,37 +39,26 @@ def now_utc() -> _dt.datetime:
     return t.replace(microsecond=t.microsecond // 1000 * 1000)
 
 
-# Above this many (topic, partition) ranges in one batch, stored rows are not narrowed.
-MAX_NARROWING_RANGES = 500
+def batch_bounds(rows: DataFrame) -> Row:
+    """Number of rows, and the least and largest topic and offset of a batch."""
+    return rows.agg(
+        F.count(F.lit(1)).alias("rows"), F.min("topic").alias("first_topic"), F.max("topic").alias("last_topic"),
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+    ).first()
 
 
-def batch_ranges(rows: DataFrame) -> list:
-    """The batch's offset range per (topic, partition), at most one more than the narrowing limit.
+def narrow(stored: DataFrame, rows: DataFrame, bounds: Row) -> DataFrame:
+    """Stored rows inside the batch's offset range of each partition.
 
-    One row per partition of the source, a table bounded by its partition count; an
-    empty list means an empty batch.
+    One filter of fixed size reaches the Parquet scans; a join with the ranges, one row
+    per source partition, does the rest.
     """
-    ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    return ranges.limit(MAX_NARROWING_RANGES + 1).collect()
-
-
-def offset_ranges(found: list) -> Column | None:
-    """A filter selecting stored rows inside the batch's offset range of each partition.
-
-    Written as a predicate, it reaches the Parquet scans of the stored tables, which
-    skip row groups outside the ranges.
-    """
-    if not found or len(found) > MAX_NARROWING_RANGES:
-        return None
-    cond = None
-    for r in found:
-        one = (F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
-        cond = one if cond is None else cond | one
-    return cond
-
-
-def _narrow(stored: DataFrame, cond: Column | None) -> DataFrame:
-    return stored if cond is None else stored.where(cond)
+    ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    near = stored.where(
+        F.col("topic").between(bounds.first_topic, bounds.last_topic) & F.col("offset").between(bounds.lo, bounds.hi)
+    )
+    inside = near.join(ranges, ["topic", "partition"]).where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+    return inside.drop("_lo", "_hi")
 
 
 def next_ids(store: BatchStore, batch_id: int, tables: dict[str, str]) -> dict[str, int]:
@@ -119,20 +107,25 @@ def apply_batch(
     group: str = INGEST_GROUP,
     keep: Sequence[str] = (),
 ) -> BatchResult | None:
-    """Apply ``records`` as batch ``batch_id``; an empty batch writes nothing and returns None."""
+    """Apply ``records`` as batch ``batch_id``; an empty batch writes nothing and returns None.
+
+    A committed batch is final: readers may have seen its rows, so applying its id again,
+    as a stream does after a crash between the two commits, also changes nothing.
+    """
+    if batch_id in store.committed():
+        return None
     batch_ts = batch_ts or now_utc()
-    decoded = decode_fields(spread(records), specs, keep=keep).select(
+    decoded = decode_fields(records, specs, keep=keep).select(
         "topic", "partition", "offset", *[c for c in ("timestamp", *keep) if c in records.columns],
         "message", "message_hash", "error",
         *sorted({f.column for s in specs for f in s.fields}),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranges = batch_ranges(decoded)
-        if not ranges:
+        bounds = batch_bounds(decoded)
+        if not bounds.rows:
             return None
         result = BatchResult(batch_id, tuple(outputs))
 
-        narrowing = offset_ranges(ranges) if ("dead_letters" in outputs or "message_ledger" in outputs) else None
         written: dict[str, str] = {}
         if "dead_letters" in outputs:
             written["dead_letters"] = "error_id"
@@ -141,7 +134,7 @@ def apply_batch(
         first = next_ids(store, batch_id, written)
 
         if "dead_letters" in outputs:
-            stored = _narrow(store.read("dead_letters", before=batch_id), narrowing)
+            stored = narrow(store.read("dead_letters", before=batch_id), decoded, bounds)
             store.write("dead_letters", batch_id, dead_letter_inserts(failed(decoded), stored, first["dead_letters"]))
 
         if "state" in outputs:
@@ -153,7 +146,7 @@ def apply_batch(
                 store.write(spec.table, batch_id, changed)
 
         if "message_ledger" in outputs:
-            stored = _narrow(store.read("message_ledger", before=batch_id), narrowing)
+            stored = narrow(store.read("message_ledger", before=batch_id), decoded, bounds)
             topics = [s.topic for s in specs]
             rows = ledger_inserts(valid(decoded).where(F.col("topic").isin(*topics)), stored, batch_ts)
             store.write("message_ledger", batch_id, rows)

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamledger.functions.event_time import instant
 from streamledger.functions.json_text import encode_record
 from streamledger.operators.batching import ordered_index
 from streamledger.operators.tables import compact_state, dead_letter_dedup as dedup_rows
@@ -79,7 +80,7 @@ def topic_publish(spark: SparkSession, tables_dir: str, partitions: int = 8, pub
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         "topic", "partition", "offset",
-        F.lit(at).cast("timestamp").alias("timestamp"),
+        instant(at).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
     root = output_dir or run_dir(spark, "topic_publish")

@@ -32,22 +32,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    Decoding is CPU-bound. A large table arrives in many file splits and is left as
-    it is; a small input held in few splits (a single row group, say) is spread
-    round-robin so every core decodes a share.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+#: Session setting: deal bounded reads of records out to so many partitions.
+PARTITIONS_KEY = "streamledger.records.partitions"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Bounded read of delivered records at ``path`` with the declared record schema."""
-    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
+    """Bounded read of delivered records at ``path`` with the declared record schema.
+
+    Decoding is CPU-bound. A large table arrives in many file splits, one task each; for
+    a small one in few row groups, set ``streamledger.records.partitions`` to the number
+    of cores so that each decodes a share.
+    """
+    records = spark.read.schema(RECORD_SCHEMA).parquet(path)
+    partitions = spark.conf.get(PARTITIONS_KEY, None)
+    return records.repartition(int(partitions)) if partitions else records
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:

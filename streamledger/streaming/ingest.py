@@ -40,9 +40,11 @@ class IngestSettings:
     """Settings of the ingestion service.
 
     ``source`` is a folder of record files, or ``kafka://host:port[,host:port]`` for a
-    broker. On a broker ``batch_size`` caps the records of a micro-batch; offline,
-    ``files_per_trigger`` caps its files. ``batch_timeout`` is the processing-time
-    trigger that flushes a partial batch; ``parallelism`` the minimum source splits.
+    broker. On a broker a micro-batch starts as soon as ``batch_size`` records are there,
+    and takes in all of them, or after ``batch_timeout`` with fewer; ``parallelism`` is the
+    minimum of source splits. Offline, ``files_per_trigger`` caps a micro-batch's files and
+    ``batch_timeout`` is the trigger; ``batch_size`` does not apply, all topics of the
+    files are read, and other ``topics`` or a ``parallelism`` are refused.
     """
 
     source: str
@@ -63,10 +65,13 @@ def record_stream(spark: SparkSession, settings: IngestSettings) -> DataFrame:
         options = kafka_source_options(
             settings.source[len("kafka://"):],
             list(settings.topics),
-            max_offsets_per_trigger=settings.batch_size,
+            min_offsets_per_trigger=settings.batch_size,
+            max_trigger_delay=settings.batch_timeout,
             min_partitions=settings.parallelism,
         )
         return read_kafka_stream(spark, options)
+    if settings.parallelism or tuple(settings.topics) != IngestSettings.topics:
+        raise ValueError("topics and parallelism apply to a broker, not to record files")
     return read_record_stream(spark, settings.source, settings.files_per_trigger)
 
 
@@ -99,10 +104,12 @@ def run_service(spark: SparkSession, settings: IngestSettings, until_stopped: bo
     """Start the ingestion service from settings; with ``until_stopped`` it runs until stopped."""
     store = BatchStore(spark, settings.output_dir)
     checkpoint = settings.checkpoint or f"{settings.output_dir}/_checkpoint"
+    # A broker's source times its own batches; a fixed trigger would hold full ones back.
+    on_broker = settings.source.startswith("kafka://")
     query = start_ingest(
         spark, record_stream(spark, settings), store, checkpoint,
         specs=settings.specs, group=settings.group,
-        available_now=not until_stopped, processing_time=settings.batch_timeout,
+        available_now=not until_stopped, processing_time=None if on_broker else settings.batch_timeout,
     )
     return query
 

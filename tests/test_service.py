@@ -1,7 +1,16 @@
+import datetime as dt
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
+from streamledger.functions.event_time import instant, stamp
+from streamledger.operators.consumer_log import flush_throughput
+from streamledger.plans.apply import apply_batch
 from streamledger.plans.backfill import offset_commit
-from streamledger.sources.records import kafka_source_options
+from streamledger.sources.records import RECORDS_TABLE, kafka_source_options, read_records, table_path
+from streamledger.sources.store import BatchStore
+from streamledger.streaming import ingest
 from streamledger.streaming.ingest import batch_by_time
 
 
@@ -21,3 +30,42 @@ def test_timed_batches_consume_every_record(spark, odd):
     want = {(r.topic, r.next_offset) for r in offset_commit(spark, odd).groupBy("topic").agg(
         F.max("next_offset").alias("next_offset")).collect()}
     assert reached == want
+
+
+def test_broker_batches_start_when_full_or_after_the_delay(spark, monkeypatch):
+    started = {}
+    monkeypatch.setattr(ingest, "read_kafka_stream", lambda _, options: options)
+    monkeypatch.setattr(ingest, "start_ingest", lambda _, stream, *args, **kwargs: started.update(stream, **kwargs))
+    ingest.run_service(spark, ingest.IngestSettings("kafka://broker:9092", "unused", parallelism=6))
+    assert (started["minOffsetsPerTrigger"], started["maxTriggerDelay"], started["minPartitions"]) == ("100", "15 seconds", "6")
+    assert "maxOffsetsPerTrigger" not in started and started["processing_time"] is None
+    with pytest.raises(ValueError):
+        ingest.record_stream(spark, ingest.IngestSettings("files", "unused", topics=("LogIn",)))
+
+
+def test_a_committed_batch_is_final(spark, odd, tmp_path):
+    records = read_records(spark, table_path(odd, RECORDS_TABLE))
+    store = BatchStore(spark, str(tmp_path / "store"))
+    apply_batch(store, records, 0, dt.datetime(2026, 3, 8, 12))
+    before = {t: sorted(map(str, store.read(t).collect())) for t in ("login", "logout", "dead_letters", "message_ledger")}
+    apply_batch(store, records, 0, dt.datetime(2026, 3, 9, 12))
+    assert before == {t: sorted(map(str, store.read(t).collect())) for t in before}
+    assert {r.insert_date for r in store.read("login").collect()} == {dt.datetime(2026, 3, 8, 12)}
+
+
+def test_times_do_not_depend_on_zones(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = dt.datetime(2026, 3, 8, 2, 30)
+        row = spark.range(1).select(stamp(at).cast("string"), F.unix_micros(instant(at))).first()
+        assert tuple(row) == ("2026-03-08 02:30:00", 1772937000000000)
+        line = "LoginHandler: 3 rows has been inserted, [LogIn[0]@5], 7 ms"
+        log = spark.createDataFrame([("2026-03-08 02:30:59", "h", line)], "t string, host string, message string")
+        log = log.select(F.col("t").cast("timestamp_ntz").alias("log_time"), "host", "message")
+        assert flush_throughput(log).select(F.col("minute").cast("string")).first()[0] == "2026-03-08 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        monkeypatch.undo()
+        time.tzset()
