@@ -39,6 +39,29 @@ def now_utc() -> _dt.datetime:
     return t.replace(microsecond=t.microsecond // 1000 * 1000)
 
 
+def decoded_batch(
+    records: DataFrame,
+    specs: Sequence[TopicSpec] = SESSION_SPECS,
+    outputs: Sequence[str] = ALL_OUTPUTS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The decoded columns that ``outputs`` need.
+
+    Payloads are kept only for the tables that store them. A commit alone needs positions,
+    so its scan reads no payload and nothing is decoded.
+    """
+    positions = ["topic", "partition", "offset"]
+    if not outputs:
+        return records.select(*positions)
+    columns = [
+        *positions, *[c for c in ("timestamp", *keep) if c in records.columns], "error",
+        *sorted({f.column for s in specs for f in s.fields}),
+    ]
+    if "dead_letters" in outputs or "message_ledger" in outputs:
+        columns += ["message", "message_hash"]
+    return decode_fields(records, specs, keep=keep).select(*columns)
+
+
 def batch_bounds(rows: DataFrame) -> Row:
     """Number of rows, and the least and largest topic and offset of a batch."""
     return rows.agg(
@@ -115,11 +138,7 @@ def apply_batch(
     if batch_id in store.committed():
         return None
     batch_ts = batch_ts or now_utc()
-    decoded = decode_fields(records, specs, keep=keep).select(
-        "topic", "partition", "offset", *[c for c in ("timestamp", *keep) if c in records.columns],
-        "message", "message_hash", "error",
-        *sorted({f.column for s in specs for f in s.fields}),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decoded_batch(records, specs, outputs, keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = batch_bounds(decoded)
         if not bounds.rows:

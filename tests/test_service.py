@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from streamledger.functions.event_time import instant, stamp
 from streamledger.operators.consumer_log import flush_throughput
-from streamledger.plans.apply import apply_batch
+from streamledger.plans.apply import apply_batch, decoded_batch
 from streamledger.plans.backfill import offset_commit
 from streamledger.sources.records import RECORDS_TABLE, kafka_source_options, read_records, table_path
 from streamledger.sources.store import BatchStore
@@ -53,6 +53,16 @@ def test_a_committed_batch_is_final(spark, odd, tmp_path):
     assert {r.insert_date for r in store.read("login").collect()} == {dt.datetime(2026, 3, 8, 12)}
 
 
+def test_batches_read_and_keep_only_what_their_tables_need(spark, odd):
+    records = read_records(spark, table_path(odd, RECORDS_TABLE))
+    positions = decoded_batch(records, outputs=())
+    assert positions.columns == ["topic", "partition", "offset"]
+    plan = positions._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
+    assert not {"message", "message_hash"} & set(decoded_batch(records, outputs=("state",)).columns)
+    assert {"message", "message_hash", "error"} <= set(decoded_batch(records, outputs=("dead_letters",)).columns)
+
+
 def test_times_do_not_depend_on_zones(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
