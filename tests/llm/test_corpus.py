@@ -161,6 +161,29 @@ def test_shards_keep_equal_texts_and_gapless_slots(spark, docs):
     assert len(loads) == 16 and max(loads.values()) - min(loads.values()) < 60
 
 
+def test_shards_beside_many_copies_are_even(spark):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") + 1000).alias("text"))
+    for copies, others in ((2000, 15), (450, 15)):  # a third and a tenth of all bytes
+        same = spark.range(copies).select((F.col("id") + 9000).alias("doc_id"), F.lit("copy 1000").alias("text"))
+        loads = Counter()
+        for r in shards.assign_shards(rows.union(same)).collect():
+            loads[r.shard] += r["size"]
+        even = sorted(loads.values())[:others]
+        assert len(loads) == 16 and max(loads.values()) == copies * 10 and max(even) - min(even) < 60
+
+
+def test_even_cuts_keep_to_the_least_capacity():
+    draw = np.random.default_rng(8)
+    for _ in range(300):
+        runs = [(int(draw.integers(1, 20)), int(draw.integers(1, 4))) for _ in range(draw.integers(1, 6))]
+        sizes, counts = map(list, zip(*runs))
+        parts = int(draw.integers(1, 7))
+        flat = [s for s, n in runs for _ in range(n)]
+        at = [0, *(sum(counts[:run]) + n for run, n in shards.even_cuts(sizes, counts, parts)), len(flat)]
+        assert len(at) <= parts + 1 and at == sorted(set(at))
+        assert max(sum(flat[a:b]) for a, b in zip(at, at[1:])) == shards.least_capacity(sizes, counts, parts)[0]
+
+
 def test_token_files_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
