@@ -3,7 +3,9 @@
 The items form an inverted index whose postings carry BM25 weights. Every passage of
 every document is a query. Weights are divided by the least score that a passage holding
 the item can have, so one threshold, 1, retrieves all of them; block-max WAND skips items
-whose upper bounds stay below it. What is retrieved is then checked word by word.
+whose upper bounds stay below it. What is retrieved is then checked word by word: a passage holds
+an item if it has enough of its shingles, or enough of its question's and of its answer's,
+which other words may part.
 """
 
 from __future__ import annotations
@@ -61,7 +63,8 @@ class ItemIndex:
                 for word, n in Counter(text).items()
             }
             # A word that is missing spoils at least one shingle, so a passage with the least
-            # overlap lacks at most this many of the item's words.
+            # overlap lacks at most this many of the item's words. Question and answer have
+            # together no more shingles than the item, so this holds for both apart as well.
             count = len(shingles(text))
             missing = int((1 - min_overlap) * count + 1e-9)
             least = sum(sorted(weight.values())[: max(1, len(weight) - missing)]) * (1 - 1e-9)
@@ -155,10 +158,15 @@ class ItemIndex:
             held = set(shingles(words[i * step : (i + 2) * step])) if retrieved else set()
             for at in retrieved:
                 found = self.overlap(at, words[i * step : (i + 2) * step], held)
-                if found["overlap"] >= self.min_overlap and found["overlap"] > best.get(at, found | {"overlap": 0})["overlap"]:
+                if self.held(found) >= self.min_overlap and (at not in best or self.held(found) > self.held(best[at])):
                     best[at] = found | {"first_word": i * step}
         return [best[at] for at in sorted(best)]
 
+    @staticmethod
+    def held(found: dict) -> float:
+        """How much of an item a passage holds: in one piece, or as question and answer apart."""
+        return max(found["overlap"], min(found["question_overlap"], found["answer_overlap"]))
+
     def overlap(self, at: int, passage: list[str], held: set[tuple[str, ...]]) -> dict:
         """Shares of an item's shingles, of its question's and of its answer's that a passage holds."""
         item_id, question, answer = self.items[at]

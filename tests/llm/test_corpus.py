@@ -288,11 +288,13 @@ def test_leaks_equal_all_overlaps(spark):
         got = {x["item_id"] for x in index.leaks(text)}
         step = index.longest + decontamination.SHINGLE_WORDS
         want = set()
-        for item_id, *parts in index.items:
-            own = runs(parts[0] + parts[1])
-            for i in range(0, len(words), step):
-                held = set(runs(words[i : i + 2 * step], min(5, len(own[0]))))
-                if sum(x in held for x in own) >= 0.8 * len(own):
+        for i in range(0, len(words), step):
+            held = {x for size in range(1, 6) for x in runs(words[i : i + 2 * step], size)}
+            for item_id, *parts in index.items:
+                whole, *apart = (
+                    sum(x in held for x in own) >= 0.8 * len(own) for own in map(runs, (parts[0] + parts[1], *parts))
+                )
+                if whole or all(apart):
                     want.add(item_id)
         assert got == want
     df = spark.createDataFrame([*texts, (500, None), (500, None)], "doc_id long, text string")
@@ -302,6 +304,16 @@ def test_leaks_equal_all_overlaps(spark):
     assert decontamination.leaked_items(df, table.limit(0)).count() == 0
 
 
+def test_leaks_with_words_between_question_and_answer():
+    # Made-up benchmark items.
+    items = [(1, "Which river runs past the old mill of the town? The long grey one"), (2, "Who sings at night? Owls")]
+    index = decontamination.ItemIndex(items)
+    text = "so it said which river runs past the old mill of the town? Answer: the long grey one and more"
+    assert [x["item_id"] for x in index.leaks(text)] == [1]
+    assert [x["item_id"] for x in index.leaks("Who sings at night? Answer: owls")] == [2]
+    assert index.leaks("which river runs past the old mill of the town? Answer: none") == []
+
+
 def test_language_scores(spark):
     draw = np.random.default_rng(15)
     texts = []
