@@ -177,14 +177,15 @@ def distinct_texts(rows: list[tuple[str, int]]) -> list[tuple[str, int]]:
     return kept
 
 
-def train(rows: list[tuple[str, int]]) -> ToxicityModel:
+def train(rows: list[tuple[str, int]], totals: tuple[int, int]) -> ToxicityModel:
     """Fit the field and the curve on (text, label) rows, near copies left out.
 
-    With no rows of one of the labels every text scores the share of toxic rows, half a
-    point moved to the middle.
+    ``totals`` has the numbers of clean and toxic documents that the rows are a sample of.
+    The curve weighs both labels by them, so a score means the same however many rows of
+    each label the sample took. With no rows of one of the labels every text scores the
+    share of toxic documents, half a point moved to the middle.
     """
-    toxic = sum(label for _, label in rows)
-    constant = np.log((toxic + 0.01) / (len(rows) - toxic + 1.0))
+    constant = np.log((totals[1] + 0.01) / (totals[0] + 1.0))
     none = ToxicityModel(np.zeros(FEATURES), np.ones(2), np.ones((2, 2)), np.array([constant, 0.0, 0.0]))
     rows = distinct_texts(rows)
     words = [WORD.findall(text.lower()) for text, _ in rows]
@@ -235,11 +236,13 @@ def train(rows: list[tuple[str, int]]) -> ToxicityModel:
     rest = [i for i in range(len(rows)) if i not in set(fit)] if len(used) > 200 else range(len(rows))
     found = summary(*model.tag([rows[i][0] for i in rest]))
     want = labels[list(rest)]
+    weight = (np.array(totals) / np.maximum(np.bincount(want, minlength=2), 1))[want]
+    weight *= len(want) / weight.sum()
     curve = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(found @ curve, -30, 30)))
-        bend = found.T @ (found * (p * (1 - p))[:, None]) + 0.1 * np.eye(3)
-        curve += np.linalg.solve(bend, found.T @ (want - p) - 0.1 * curve)
+        bend = found.T @ (found * (weight * p * (1 - p))[:, None]) + 0.1 * np.eye(3)
+        curve += np.linalg.solve(bend, found.T @ (weight * (want - p)) - 0.1 * curve)
     model.curve = curve
     model.seen.clear()
     return model
@@ -265,7 +268,9 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_CHARS))
     rows = texts.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "label").collect()
-    return train([(row.text, row.label) for row in sorted(rows, key=lambda row: (row.doc_id, row.text))])
+    totals = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
+    sample = [(row.text, row.label) for row in sorted(rows, key=lambda row: (row.doc_id, row.text))]
+    return train(sample, (totals.get(0, 0), totals.get(1, 0)))
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Column:

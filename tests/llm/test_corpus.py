@@ -114,6 +114,18 @@ def test_toxic_documents_are_found_with_their_words(spark):
     assert no_labels.where("predicted = 1").count() == 0
 
 
+def test_toxicity_scores_follow_the_share_of_toxic_documents():
+    # An invented word stands for an insult; it is in 80% of toxic and 20% of clean texts.
+    draw = np.random.default_rng(6)
+    rows = []
+    for i in range(1200):
+        words = ["".join(draw.choice(list("abdeglmno"), 5)) for _ in range(12)]
+        rows.append((" ".join([*words, "zurken"] if draw.random() < (0.8 if i < 600 else 0.2) else words), int(i < 600)))
+    for totals, share in (((600, 600), 0.8), ((6000, 600), 0.08 / (0.08 + 0.2))):
+        scores, _ = toxicity.train(rows, totals).score([text for text, _ in rows if "zurken" in text])
+        assert abs(scores.mean() - share) < 0.08
+
+
 def test_token_counts_and_cache(spark, docs):
     from tokenizers import Tokenizer
 
