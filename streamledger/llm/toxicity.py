@@ -25,8 +25,8 @@ from streamledger.llm.workers import share
 
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
-#: Bound of the training sample: labelled documents per label, and characters of a training text.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2500, 6000
+#: Bound of the training sample per label: documents, and characters of all their texts.
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2500, 15_000_000
 WORDS_KEPT = 500_000
 EPOCHS = 40
 
@@ -257,7 +257,8 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents that are not held out.
 
     The sample takes up to SAMPLE_DOCUMENTS ids of each label in the order of a hash, and
-    of these the texts of up to SAMPLE_CHARS characters. Null labels and texts are left out.
+    of these every text, long or short, that still fits into SAMPLE_CHARS characters in all.
+    Null labels and texts are left out.
     """
     known = labels.where(~is_held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select(
         F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("label")
@@ -266,8 +267,17 @@ def train_on(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     picked = known.where("label = 1").orderBy(order).limit(SAMPLE_DOCUMENTS).unionByName(
         known.where("label = 0").orderBy(order).limit(SAMPLE_DOCUMENTS)
     )
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_CHARS))
-    rows = texts.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "label").collect()
+    texts = docs.select("doc_id", "text").where(F.length("text") > 0)
+    found = texts.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled")).select(
+        "doc_id", "text", "label", F.length("text").alias("chars"), order.alias("place"),
+        F.monotonically_increasing_id().alias("row"),
+    ).checkpoint()
+    room, kept = [SAMPLE_CHARS, SAMPLE_CHARS], []
+    for x in sorted(found.select("place", "chars", "label", "row").collect()):
+        if x.chars <= room[x.label]:
+            room[x.label] -= x.chars
+            kept.append(x.row)
+    rows = found.where(F.col("row").isin(kept)).select("doc_id", "text", "label").collect()
     totals = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
     sample = [(row.text, row.label) for row in sorted(rows, key=lambda row: (row.doc_id, row.text))]
     return train(sample, (totals.get(0, 0), totals.get(1, 0)))

@@ -114,6 +114,19 @@ def test_toxic_documents_are_found_with_their_words(spark):
     assert no_labels.where("predicted = 1").count() == 0
 
 
+def test_long_toxic_texts_are_learnt_from(spark):
+    # An invented word stands for an insult.
+    draw = np.random.default_rng(4)
+    texts = []
+    for i in range(80):
+        words = ["".join(x) for x in draw.choice(list("abdeglmno"), (1200, 5))]
+        texts.append((i, " ".join([*words, "zurken"] if i % 3 == 0 else words)))
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    got = toxicity.toxicity_scores(df, labels).collect()
+    assert np.mean([row.predicted == (row.doc_id % 3 == 0) for row in got]) > 0.95
+
+
 def test_toxicity_scores_follow_the_share_of_toxic_documents():
     # An invented word stands for an insult; it is in 80% of toxic and 20% of clean texts.
     draw = np.random.default_rng(6)
