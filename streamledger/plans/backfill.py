@@ -153,7 +153,7 @@ def session_table_state(store: BatchStore) -> DataFrame:
 
 def replay_safe_ingest(spark: SparkSession, tables_dir: str, batch_size: int = 100,
                        output_dir: str | None = None) -> DataFrame:
-    """Offset-range batches applied in order, each delivered twice; the result equals one clean pass.
+    """Records applied in the order of offset-range batches, then all again; the result equals one clean pass.
 
     Batch ``b`` holds the records with ``floor(offset / batch_size) = b``. Applying a
     range of consecutive batches at once with ``b`` leading the arrival order leaves
