@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamledger.llm import (
+    alignment,
     decontamination,
     fingerprints,
     language_model,
     licenses,
+    mixing,
+    phrases,
     sentences,
     shards,
     simhash,
@@ -78,3 +81,19 @@ def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of their decoded text."""
     return sentences.piece_digests(table(spark, tables_dir, "documents"), tokenizer_path(PIECE_TOKENIZER))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return phrases.strongest_phrases(table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a mix of all sources at their target weights takes from every document."""
+    return mixing.mix_report(table(spark, tables_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = table(spark, tables_dir, "documents")
+    return alignment.alignment_report(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
