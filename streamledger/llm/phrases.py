@@ -16,7 +16,9 @@ one is counted too, and changes nothing.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +41,13 @@ ROW_BITS = 32_768
 FIRST_OPEN, WIDEN = 10, 8
 
 
-def word_number(lang: str, word: bytes) -> int:
-    """A number for a word of a language."""
-    return xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang.encode("utf-8", "surrogatepass")))
+def word_numbers(lang: str, words: Iterable[bytes]) -> np.ndarray:
+    """A number for each word of a language."""
+    seed = xxhash.xxh32_intdigest(lang.encode("utf-8", "surrogatepass"))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(seed)), "uint64")
 
 
-def slots(numbers: list[np.ndarray]) -> np.ndarray:
+def slots(numbers: Sequence[np.ndarray]) -> np.ndarray:
     """The bit of each phrase, given the numbers of its first words, its second words, and so on."""
     mixed = np.zeros(len(numbers[0]), "uint64")
     for x in numbers:
@@ -59,7 +62,7 @@ def bit_table(phrases: DataFrame) -> np.ndarray:
     @F.arrow_udf("long")
     def slot(langs: pa.Array, phrases: pa.Array) -> pa.Array:
         split = [(lang, text.encode("utf-8", "surrogatepass").split(b" ")) for lang, text in zip(langs.to_pylist(), phrases.to_pylist())]
-        return pa.array([slots([np.array([word_number(lang, x)], "uint64") for x in words])[0] for lang, words in split], pa.int64())
+        return pa.array([slots(word_numbers(lang, words)[:, None])[0] for lang, words in split], pa.int64())
 
     at = phrases.select(slot("lang", "phrase").alias("slot"))
     rows = at.groupBy(F.floor(F.col("slot") / ROW_BITS).alias("part")).agg(
@@ -109,15 +112,16 @@ def count_phrases(
         return at
 
     def counted(lang: str, texts: list[str]) -> pa.RecordBatch:
-        known, number = {BREAK: 0}, np.zeros(1, "uint64")
+        # A word that is new gets the next number.
+        known: dict[bytes, int] = defaultdict(count(1).__next__)
+        known[BREAK], number = 0, np.zeros(0, "uint64")
         found, total = [], 0
         for some in slices(texts):
             raw = BREAK.join([*(x.encode("utf-8", "surrogatepass") for x in some), b""])
             words = raw.lower().translate(CLEAN).replace(BREAK, b" \xff ").split()
-            new = list(set(words).difference(known))
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            number = np.append(number, np.fromiter((word_number(lang, word) for word in new), "uint64", len(new)))
             ids = np.fromiter(map(known.__getitem__, words), "int32", len(words))
+            if length > 1:
+                number = np.append(number, word_numbers(lang, islice(known, len(number), None)))
             total += np.count_nonzero(ids)
             at = places(ids, number)
             found.append(np.stack([ids[at + i] for i in range(length)]))
