@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.llm.tokenizer_files import piece_processor, read_model, slices
@@ -30,7 +32,7 @@ from streamledger.session import run_dir
 CHUNK = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 MARKER = "▁"
-CHUNKS_KEPT = 400_000
+CHUNKS_KEPT, CHUNKS_AT_ONCE = 400_000, 20_000
 #: Links whose counts every task holds; others are joined.
 COMMON_LINKS = 500_000
 A_BITS = 32
@@ -47,29 +49,25 @@ def byte_alphabet() -> dict[str, int]:
     return {**{chr(byte): byte for byte in own}, **{chr(256 + i): byte for i, byte in enumerate(others)}}
 
 
-def token_ends(spans: list[tuple[int, int]], tokens: list[bytes], byte_at: list[int]) -> list[int]:
-    """The byte offset where each token ends.
+def token_ends(start: np.ndarray, stop: np.ndarray, sizes: np.ndarray, byte_at: np.ndarray) -> np.ndarray:
+    """The byte offset where each of a row of tokens ends.
 
-    A span that ends where the next one begins ends between two characters, whose offset
-    ``byte_at`` has. Any other token covers part of a character, and its own bytes count.
+    A span (``start`` to ``stop``, in characters) that ends where the next one begins ends
+    between two characters, whose offset ``byte_at`` has. Any other token covers part of a
+    character and ends as many bytes after the one before it as it decodes to (``sizes``).
     """
-    ends, end = [], 0
-    following = [start for start, _ in spans[1:]] + [len(byte_at)]
-    for (start, stop), after, token in zip(spans, following, tokens):
-        end = byte_at[stop] if start < stop <= after else end + len(token)
-        ends.append(end)
-    return ends
+    whole = (start < stop) & (stop <= np.append(start[1:], len(byte_at)))
+    last = np.maximum.accumulate(np.where(whole, np.arange(len(start)), -1))
+    total = np.cumsum(sizes)
+    return total + np.where(last >= 0, byte_at[stop[last]] - total[last], 0)
 
 
-def groups_of(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
-    """After how many tokens of either kind the text is cut: wherever both end."""
-    found, i = [], 0
-    for j, end in enumerate(b_ends):
-        while i < len(a_ends) and a_ends[i] < end:
-            i += 1
-        if i < len(a_ends) and a_ends[i] == end:
-            found.append((i + 1, j + 1))
-    return found
+def lay_out(ids: list[list[int]], spans: list[list[tuple[int, int]]], at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Tokens of many words end to end: ids, number per word, and spans moved by each word's place ``at``."""
+    counts = np.fromiter(map(len, ids), "int64", len(ids))
+    flat = np.fromiter(chain.from_iterable(ids), "int64", counts.sum())
+    ends = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), "int64", 2 * len(flat)).reshape(-1, 2)
+    return flat, counts, *(ends + np.repeat(at, counts)[:, None]).T
 
 
 class Aligner:
@@ -85,15 +83,20 @@ class Aligner:
         self.processor = piece_processor(piece_model)
         alphabet = byte_alphabet()
         # Added tokens may hold characters that are none of the alphabet; texts never yield them.
-        self.a_bytes = {
-            i: bytes(alphabet[x] for x in token) for token, i in self.tokenizer.get_vocab().items()
-            if alphabet.keys() >= set(token)
-        }
+        vocabulary = self.tokenizer.get_vocab()
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(alphabet.get(x, 0) for x in token)
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         self.b_bytes = [
             bytes([int(found[1], 16)]) if (found := BYTE_PIECE.fullmatch(piece)) else piece.replace(MARKER, " ").encode()
             for piece in pieces
         ]
+        self.lengths = [np.array([len(x) for x in names]) for names in (self.a_bytes, self.b_bytes)]
+        #: Ids as text, before another id of the same kind and at the end of their part of a group.
+        self.names = [
+            f"{i}{mark}" for size, marks in ((len(self.a_bytes), ",|"), (len(pieces), ",;")) for i in range(size) for mark in marks
+        ]
         self.space = self.processor.piece_to_id(MARKER)
         self.whole = any(MARKER in piece.lstrip(MARKER) or "\n" in piece for piece in pieces)
         self.kept = kept
@@ -108,41 +111,72 @@ class Aligner:
         self.links = np.zeros(0, "int64")
         self.starts = np.zeros(1, "int64")
 
-    def align(self, chunk: str, a: object, b: dict) -> tuple[str, list[int], list[int]]:
-        """A word's groups as text, its sizes, and its links."""
-        a_ids, b_ids = a.ids, b["ids"]
-        # The library reads the word without its leading space, which its first piece stands for.
-        spans = [(start + 1, stop + 1) for start, stop in b["offsets"]]
-        if chunk[0] != " ":
-            b_ids, spans = b_ids[1:], b["offsets"][1:]
-        elif spans:
-            spans[0] = (0, spans[0][1])
-        else:
-            b_ids, spans = [self.space], [(0, 1)]
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        raw = chunk.encode("utf-8", "surrogatepass")
-        if b"".join(a_tokens) != raw or b"".join(b_tokens) != raw:
-            return "", [0, 0, 0, 0, 1], []
-        byte_at = range(len(raw) + 1)
-        if len(raw) != len(chunk):
-            byte_at = np.cumsum([0, *(len(x.encode("utf-8", "surrogatepass")) for x in chunk)]).tolist()
-        groups, links, i, j = [], [], 0, 0
-        for m, n in groups_of(token_ends(a.offsets, a_tokens, byte_at), token_ends(spans, b_tokens, byte_at)):
-            own, other = a_ids[i:m], b_ids[j:n]
-            groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            links += [(x << A_BITS) + y for x in own for y in other]
-            i, j = m, n
-        return ";".join(groups), [len(a_ids), len(b_ids), len(groups), len(links), 0], links
-
     def learn(self, chunks: list[str]) -> None:
         """Align words that are new."""
         a = self.tokenizer.encode_batch(chunks, add_special_tokens=False)
+        # The library reads a word without its leading space, which its first piece stands for.
         b = self.processor.encode([x[1:] if x[0] == " " else x for x in chunks], return_type="offset_mapping", num_threads=1)
-        found = [self.align(*x) for x in zip(chunks, a, b)]
+        b_ids, b_spans = [x["ids"] for x in b], [x["offsets"] for x in b]
+        spaced = np.array([x[0] == " " for x in chunks])
+        for i in np.flatnonzero(~spaced).tolist():
+            b_ids[i], b_spans[i] = b_ids[i][1:], b_spans[i][1:]
+        for i, word in enumerate(chunks):
+            if word == " ":
+                b_ids[i], b_spans[i] = [self.space], [(0, 0)]
+        lengths = np.fromiter(map(len, chunks), "int64", len(chunks))
+        at = np.cumsum(lengths) - lengths
+        raw = "".join(chunks).encode("utf-8", "surrogatepass")
+        byte_at = np.append(np.flatnonzero(np.frombuffer(raw, "u1") & 0xC0 != 0x80), len(raw))
+        a_flat, a_counts, *a_spans = lay_out([x.ids for x in a], [x.offsets for x in a], at)
+        b_flat, b_counts, *b_spans = lay_out(b_ids, b_spans, at + spaced)
+        b_spans[0][(np.cumsum(b_counts) - b_counts)[b_counts > 0]] = at[b_counts > 0]
+        if any(b"".join(map(names.__getitem__, ids.tolist())) != raw for ids, names in ((a_flat, self.a_bytes), (b_flat, self.b_bytes))):
+            self.set_apart(chunks, [x.ids for x in a], b_ids)
+            return
+        ends = [token_ends(*spans, size[ids], byte_at) for ids, spans, size in zip((a_flat, b_flat), (a_spans, b_spans), self.lengths)]
+        _, *cuts = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        a_size, b_size = (np.diff(cut, prepend=-1) for cut in cuts)
+        # Each group's A tokens, then its B tokens, in one row; the last of either has a mark of its own.
+        group = np.arange(len(a_size))
+        a_at = np.arange(len(a_flat)) + np.repeat(np.cumsum(b_size) - b_size, a_size)
+        b_at = np.arange(len(b_flat)) + np.repeat(np.cumsum(a_size), b_size)
+        row = np.empty(len(a_flat) + len(b_flat), "int64")
+        row[a_at], row[b_at] = 2 * a_flat, 2 * (b_flat + len(self.a_bytes))
+        row[a_at[cuts[0]]] += 1
+        row[b_at[cuts[1]]] += 1
+        written = list(map(self.names.__getitem__, row.tolist()))
+        stops = np.cumsum(a_counts + b_counts).tolist()
+        # Links of a group: every A token with every B token.
+        per_group = a_size * b_size
+        owner = np.repeat(group, per_group)
+        inside = np.arange(len(owner)) - np.repeat(np.cumsum(per_group) - per_group, per_group)
+        first = (cut + 1 - size for cut, size in zip(cuts, (a_size, b_size)))
+        left, right = (x[owner] for x in first)
+        links = (a_flat[left + inside // b_size[owner]] << A_BITS) + b_flat[right + inside % b_size[owner]]
+        # Every word ends with a cut, so its groups are those up to the one of its last token.
+        upto = np.searchsorted(cuts[0], np.cumsum(a_counts) - 1) + 1
+        sums = [np.diff(np.append(0, np.cumsum(x))[upto], prepend=0) for x in (np.ones_like(group), per_group)]
+        self.add(
+            chunks, ["".join(written[i:j]) for i, j in zip([0, *stops], stops)],
+            np.stack([a_counts, b_counts, *sums, np.zeros_like(a_counts)], axis=1), links,
+        )
+
+    def set_apart(self, chunks: list[str], a: list[list[int]], b: list[list[int]]) -> None:
+        """Mark the words that either kind of token does not spell, and align the others."""
+        spelled = [
+            b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == word.encode("utf-8", "surrogatepass")
+            for word, x, y in zip(chunks, a, b)
+        ]
+        odd = [word for word, good in zip(chunks, spelled) if not good]
+        self.add(odd, [""] * len(odd), np.tile([0, 0, 0, 0, 1], (len(odd), 1)), self.links[:0])
+        if len(odd) < len(chunks):
+            self.learn([word for word, good in zip(chunks, spelled) if good])
+
+    def add(self, chunks: list[str], texts: list[str], sizes: np.ndarray, links: np.ndarray) -> None:
+        """Keep the groups of new words."""
         self.place.update(zip(chunks, range(len(self.texts), len(self.texts) + len(chunks))))
-        self.texts += [text for text, _, _ in found]
-        self.sizes = np.concatenate([self.sizes, np.array([sizes for _, sizes, _ in found], "int64")])
-        self.links = np.concatenate([self.links, np.array([x for _, _, links in found for x in links], "int64")])
+        self.texts += texts
+        self.sizes, self.links = np.concatenate([self.sizes, sizes]), np.concatenate([self.links, links])
         self.starts = np.append(0, np.cumsum(self.sizes[:, 3]))
 
     def read(self, texts: list[str]) -> list[tuple]:
@@ -153,8 +187,8 @@ class Aligner:
         chunks = [[x] if x and self.whole else CHUNK.findall(x) for x in marked]
         flat = [x for own in chunks for x in own]
         new = list(set(flat).difference(self.place))
-        if new:
-            self.learn(new)
+        for i in range(0, len(new), CHUNKS_AT_ONCE):
+            self.learn(new[i : i + CHUNKS_AT_ONCE])
         places = np.fromiter(map(self.place.__getitem__, flat), "int64", len(flat))
         out, at = [], 0
         for own in chunks:
@@ -169,7 +203,7 @@ class Aligner:
             inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             links, where = np.unique(self.links[np.repeat(self.starts[kinds], size) + inside], return_inverse=True)
             times = np.bincount(where, np.repeat(times, size), len(links)).astype("int64")
-            out.append((a, b, groups, ";".join(map(self.texts.__getitem__, some.tolist())), links, times))
+            out.append((a, b, groups, "".join(map(self.texts.__getitem__, some.tolist()))[:-1], links, times))
         return out
 
 
@@ -185,8 +219,8 @@ def lists(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, "int64"), *values])))
 
 
-def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, text: str = "text") -> Column:
-    """Column of each whole text's groups of tokens of the two tokenizers, and of its links.
+def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+    """Per row of ``docs(doc_id, text)``: ``doc_id``, the groups of its whole text's tokens, and its links.
 
     ``groups`` has the ids as ``a1,a2|b1;a3|b2,b3``. ``links`` has each linked pair of ids
     once (A's above the lower 32 bits, B's in them) and ``times`` how often it occurs.
@@ -194,17 +228,24 @@ def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, text: str =
     and empty texts have no tokens, nor have texts that either tokenizer alters.
     """
     shared = share(docs.sparkSession, (read_model(byte_path), read_model(piece_path)))
-    names = ["n_a", "n_b", "n_groups", "groups", "links", "times"]
+    names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links", "times"]
 
-    @F.arrow_udf("struct<n_a:long,n_b:long,n_groups:long,groups:string,links:array<long>,times:array<long>>")
-    def aligned(column: pa.Array) -> pa.Array:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = aligner(*shared.value)
-        rows = [row for some in slices([x or "" for x in column.to_pylist()]) for row in table.read(some)]
-        a, b, groups, texts, links, times = zip(*rows) if rows else [()] * 6
-        numbers = [pa.array(x, pa.int64()) for x in (a, b, groups)]
-        return pa.StructArray.from_arrays([*numbers, pa.array(texts, pa.string()), lists(links), lists(times)], names)
-
-    return aligned(F.col(text))
+        for batch in batches:
+            at = 0
+            for texts in slices([x or "" for x in batch.column(1).to_pylist()]):
+                a, b, groups, written, links, times = zip(*table.read(texts))
+                numbers = [pa.array(x, pa.int64()) for x in (a, b, groups)]
+                own = batch.column(0).slice(at, len(texts))
+                yield pa.RecordBatch.from_arrays([own, *numbers, pa.array(written, pa.string()), lists(links), lists(times)], names)
+                at += len(texts)
+
+    rows = docs.select("doc_id", "text")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(
+        aligned, f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, links array<long>, times array<long>"
+    )
 
 
 def link_counts(rows: DataFrame) -> DataFrame:
@@ -224,7 +265,7 @@ def alignment_report(docs: DataFrame, byte_path: str, piece_path: str) -> DataFr
     """
     spark = docs.sparkSession
     folder = f"{run_dir(spark, 'token-links')}/rows"
-    found = docs.select("doc_id", aligned_tokens(docs, byte_path, piece_path).alias("found")).select("doc_id", "found.*")
+    found = aligned_tokens(docs, byte_path, piece_path)
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     found.withColumn("groups_sha256", digest).drop("groups").withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from streamledger.llm import alignment, mixing, phrases
@@ -167,8 +168,12 @@ def test_alignment_equals_whole_texts(spark, models, monkeypatch, common):
 
 
 def test_byte_ends_of_split_characters():
-    assert alignment.token_ends([(0, 2), (1, 2), (2, 3)], [b" \xe6\xbc", b"\xa2", b"x"], [0, 1, 4, 5]) == [3, 4, 5]
-    assert alignment.token_ends([(0, 1), (1, 1), (1, 1), (1, 2)], [b" ", b"\xe6", b"\xbc", b"\xa2"], [0, 1, 4]) == [1, 2, 3, 4]
+    def ends(spans, sizes, byte_at):
+        start, stop = np.array(spans).T
+        return alignment.token_ends(start, stop, np.array(sizes), np.array(byte_at)).tolist()
+
+    assert ends([(0, 2), (1, 2), (2, 3)], [3, 1, 1], [0, 1, 4, 5]) == [3, 4, 5]
+    assert ends([(0, 1), (1, 1), (1, 1), (1, 2)], [1, 1, 1, 1], [0, 1, 4]) == [1, 2, 3, 4]
 
 
 def test_empty_table(spark, models):
