@@ -11,6 +11,7 @@ again as a later batch changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -129,12 +130,15 @@ def apply_batch(
     order_prefix: Sequence[str] = (),
     group: str = INGEST_GROUP,
     keep: Sequence[str] = (),
+    log_flush: bool = False,
 ) -> BatchResult | None:
     """Apply ``records`` as batch ``batch_id``; an empty batch writes nothing and returns None.
 
     A committed batch is final: readers may have seen its rows, so applying its id again,
-    as a stream does after a crash between the two commits, also changes nothing.
+    as a stream does after a crash between the two commits, also changes nothing. With
+    ``log_flush``, the ``flushes`` table gets its rows, offsets and duration.
     """
+    started = time.monotonic()
     if batch_id in store.committed():
         return None
     batch_ts = batch_ts or now_utc()
@@ -172,6 +176,11 @@ def apply_batch(
 
         if written:
             _record_ids(store, batch_id, written, first)
+        if log_flush:
+            taken = decoded.groupBy("topic", "partition").agg(
+                F.count(F.lit(1)).alias("received"), F.count("error").alias("failed"), (F.max("offset") + 1).alias("next_offset")
+            )
+            store.write("flushes", batch_id, taken.withColumn("ms", F.lit(round(1000 * (time.monotonic() - started)))))
         store.commit(batch_id, next_offsets(decoded, group))
         return result
     finally:

@@ -27,6 +27,7 @@ from streamledger.operators.decode import (
 )
 from streamledger.operators.batching import batch_metrics as metrics
 from streamledger.operators.batching import size_batches
+from streamledger.operators.timed_batches import timed_batches
 from streamledger.session import shared_dir, use_utc
 from streamledger.sources.records import RECORDS_TABLE, read_records, table_path
 from streamledger.sources.tables import read_table
@@ -317,6 +318,12 @@ def batch_by_size(spark: SparkSession, tables_dir: str, size: int = 100) -> Data
     return size_batches(decoded_with_time(spark, tables_dir), size)
 
 
+def batch_by_time(spark: SparkSession, tables_dir: str, size: int = 100, delay_seconds: float = 15) -> DataFrame:
+    """Flush batches per topic that close when full, or a delay after their first record arrived."""
+    shared_dir(spark)
+    return timed_batches(records(spark, tables_dir), size, delay_seconds)
+
+
 def batch_metrics(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
     """Per flush batch: rows received, valid and failed, sessions touched, offsets reached."""
     shared_dir(spark)

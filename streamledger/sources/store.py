@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamledger.sources.records import RECORD_SCHEMA
 from streamledger.sources.tables import (
     DEAD_LETTER_SCHEMA,
+    FLUSHES_SCHEMA,
     LEDGER_SCHEMA,
     LOGIN_SCHEMA,
     LOGOUT_SCHEMA,
@@ -36,6 +38,8 @@ SCHEMAS = {
     "login": LOGIN_SCHEMA,
     "logout": LOGOUT_SCHEMA,
     OFFSETS: OFFSETS_SCHEMA,
+    "flushes": FLUSHES_SCHEMA,
+    "waiting": RECORD_SCHEMA,
 }
 
 
@@ -145,6 +149,11 @@ class BatchStore:
         """The rows one batch wrote to a table, committed or not."""
         return self.spark.read.schema(self.schemas[table]).parquet(f"{self.path(table)}/{BATCH}={batch_id}")
 
+    def uncommitted(self, table: str) -> list[int]:
+        """Batches written to a table after the last commit, in order."""
+        last = self.last_committed()
+        return [batch_id for batch_id in self._batch_ids(table) if batch_id > last]
+
     def write(self, table: str, batch_id: int, rows: DataFrame) -> None:
         """Write (or rewrite, on a rerun) one batch's rows of a table."""
         schema = self.schemas[table]

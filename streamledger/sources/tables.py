@@ -81,6 +81,18 @@ OFFSETS_SCHEMA = T.StructType(
     ]
 )
 
+#: What one flush took from a source partition, and how long the whole flush ran.
+FLUSHES_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("received", T.LongType()),
+        T.StructField("failed", T.LongType()),
+        T.StructField("next_offset", T.LongType()),
+        T.StructField("ms", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "offset_commits": OFFSET_COMMITS_SCHEMA,
     "message_ledger": LEDGER_SCHEMA,

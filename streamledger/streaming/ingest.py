@@ -183,24 +183,3 @@ def topic_scan(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/records")
-
-
-def batch_by_time(spark: SparkSession, tables_dir: str, timeout: str = "1 second", output_dir: str | None = None,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Micro-batches closed by a processing-time trigger: each flush applies what has arrived.
-
-    The trigger fires every ``timeout``; a batch is also capped at ``files_per_batch``
-    record files. Returns what each committed batch received per topic.
-    """
-    use_utc(spark)
-    root = output_dir or run_dir(spark, "batch_by_time")
-    store = BatchStore(spark, root)
-    stream = read_record_stream(spark, table_path(tables_dir, RECORDS_TABLE), files_per_batch)
-    query = start_ingest(spark, stream, store, f"{root}/_checkpoint", available_now=False, processing_time=timeout)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return store.read("offsets").groupBy("batch_id", "topic").agg(
-        F.count(F.lit(1)).alias("partitions"), F.max("next_offset").alias("max_next_offset")
-    )

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from streamledger.functions.event_time import instant, stamp
 from streamledger.operators.consumer_log import flush_throughput
 from streamledger.plans.apply import apply_batch, decoded_batch
-from streamledger.plans.backfill import offset_commit
 from streamledger.sources.records import RECORDS_TABLE, kafka_source_options, read_records, table_path
 from streamledger.sources.store import BatchStore
 from streamledger.streaming import ingest
-from streamledger.streaming.ingest import batch_by_time
 
 
 def test_kafka_options_subscribe_both_topics_and_cap_batches():
@@ -23,15 +21,6 @@ def test_kafka_options_subscribe_both_topics_and_cap_batches():
     assert opts["minPartitions"] == "16"
 
 
-def test_timed_batches_consume_every_record(spark, odd):
-    batches = batch_by_time(spark, odd, timeout="1 second")
-    reached = {(r.topic, r.max_next_offset) for r in batches.groupBy("topic").agg(
-        F.max("max_next_offset").alias("max_next_offset")).collect()}
-    want = {(r.topic, r.next_offset) for r in offset_commit(spark, odd).groupBy("topic").agg(
-        F.max("next_offset").alias("next_offset")).collect()}
-    assert reached == want
-
-
 def test_broker_batches_start_when_full_or_after_the_delay(spark, monkeypatch):
     started = {}
     monkeypatch.setattr(ingest, "read_kafka_stream", lambda _, options: options)
