@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -83,24 +84,25 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 4, segments: int = 3) -
     return wanted.join(table, (F.col("wanted") == F.col("key")) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
-def near_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``fingerprint``, and ``component_id``.
+def near_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, carry: Sequence[Column] = ()) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``fingerprint``, ``component_id``, ``component`` and columns to ``carry``.
 
     ``component_id`` is the smallest ``doc_id`` among all documents that can be reached
     over links of ``max_bits`` or fewer differing bits, the document itself included.
     Copies share a fingerprint and are never paired. Ids that are null do not count, so a
-    group of such rows alone has a null ``component_id``.
+    group of such rows alone has a null ``component_id``; its ``component`` still tells it
+    from other groups.
     """
     send_package(docs.sparkSession)
-    rows = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    rows = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"), *carry).checkpoint()
     smallest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     linked = components(near_fingerprints(smallest, max_bits))
     roots = smallest.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
         F.col("fingerprint").alias("own"), "doc_id", F.coalesce("component", "fingerprint").alias("component")
     )
     lowest = roots.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = roots.join(lowest, "component").select("own", "component_id")
-    return rows.join(found, F.col("fingerprint") == F.col("own")).select("doc_id", "fingerprint", "component_id")
+    found = roots.join(lowest, "component").select("own", "component_id", "component")
+    return rows.join(found, F.col("fingerprint") == F.col("own")).drop("own")
 
 
 def near_group_report(docs: DataFrame) -> DataFrame:
@@ -110,10 +112,18 @@ def near_group_report(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one row for each group of near copies, that of the smallest ``doc_id``.
+    """``docs`` with one row for each group of near copies: the smallest ``doc_id``, then text digest.
 
-    Rows that repeat a kept ``doc_id`` go too; rows without an id cannot be told apart and stay.
+    Rows are told apart by id and text together, so different texts under one id are all
+    considered, and rows without an id too; those come last in their group. Of rows that
+    repeat both id and text one stays.
     """
-    kept = near_groups(docs, shingle_words, max_bits).select("component_id").where("component_id is not null").distinct()
-    named = docs.join(kept, docs["doc_id"] == kept["component_id"], "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    digest = F.sha1(F.coalesce("text", F.lit("")).cast("binary"))
+    groups = near_groups(docs, shingle_words, max_bits, [digest.alias("digest")])
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
+    # A name that no column has.
+    name = f"_{max(docs.columns, key=len)}"
+    marked = docs.withColumn(name, digest)
+    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked[name] == kept["kept_digest"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", name]).drop(name)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,9 @@ def spelling(word: str) -> list[str]:
     return [f"={word}", *[word[:n] for n in range(3, min(8, len(word) + 1))]]
 
 
-def features(word: str) -> list[int]:
-    """Hashed features of a word."""
-    return [zlib.crc32(x.encode("utf-8", "surrogatepass")) & (FEATURES - 1) for x in spelling(word)]
+def hashes(word: str) -> list[int]:
+    """A number for each spelling of a word; its lower bits are the word's features."""
+    return [zlib.crc32(x.encode("utf-8", "surrogatepass")) for x in spelling(word)]
 
 
 def marginals(toxic: np.ndarray, first: np.ndarray, start: np.ndarray, move: np.ndarray) -> np.ndarray:
@@ -117,9 +117,9 @@ class ToxicityModel:
             self.seen.clear()
         new = list(set(words).difference(self.seen))
         if new:
-            found = [features(word) for word in new]
+            found = [hashes(word) for word in new]
             starts = np.cumsum([0, *(len(x) for x in found[:-1])])
-            sums = np.add.reduceat(self.weights[np.fromiter(chain.from_iterable(found), "int64")], starts)
+            sums = np.add.reduceat(self.weights[np.fromiter(chain.from_iterable(found), "int64") & (FEATURES - 1)], starts)
             self.seen.update(zip(new, np.exp(np.clip(sums, -15, 15)).tolist()))
         return np.fromiter(map(self.seen.__getitem__, words), float, len(words))
 
@@ -177,65 +177,101 @@ def distinct_texts(rows: list[tuple[str, int]]) -> list[tuple[str, int]]:
     return kept
 
 
+@dataclass
+class Sample:
+    """Training texts as numbers: the words of each text, and the spellings of each word."""
+
+    texts: list[np.ndarray]
+    labels: np.ndarray
+    spelled: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def read(cls, rows: list[tuple[str, int]]) -> Sample:
+        """Number the words in order of appearance, so that no text is held as words."""
+        known: dict[str, int] = defaultdict(count().__next__)
+        texts = [np.fromiter(map(known.__getitem__, WORD.findall(text.lower())), "int32") for text, _ in rows]
+        sizes = np.fromiter((min(max(len(word), 2), 7) - 1 for word in known), "int64", len(known))
+        spelled = np.fromiter(chain.from_iterable(map(hashes, known)), "int64", sizes.sum())
+        return cls(texts, np.array([label for _, label in rows], int), spelled, np.cumsum(sizes) - sizes)
+
+    def toxic_words(self) -> np.ndarray:
+        """Which words have a spelling that is far commoner in toxic texts than in clean ones."""
+        names, at = np.unique(self.spelled, return_inverse=True)
+        ends = np.append(self.starts, len(at))
+        found = np.zeros((2, len(names)))
+        for words, label in zip(self.texts, self.labels):
+            kinds = np.unique(words)
+            size = ends[kinds + 1] - ends[kinds]
+            inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            found[label, np.unique(at[np.repeat(ends[kinds], size) + inside])] += 1
+        (b, a), (clean, toxic) = found, np.bincount(self.labels, minlength=2)
+        ratio = np.log((a + 0.5) / (toxic + 1)) - np.log((b + 0.5) / (clean + 1))
+        marked = (a >= 3) & (ratio - 1.5 * np.sqrt(1 / (a + 0.5) + 1 / (b + 0.5)) > 1)
+        return np.logical_or.reduceat(marked[at], self.starts) if len(at) else np.zeros(0, bool)
+
+    def fit(self, some: list[int], tags: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weights, start and neighbour potentials of the field for the tagged words of some texts."""
+        at = np.concatenate([self.texts[i] for i in some])
+        gold = np.concatenate([tags[i] for i in some])
+        first = np.concatenate([np.arange(len(tags[i])) == 0 for i in some]).astype(float)
+        inner = first[1:] == 0
+        pairs = (2 * gold[:-1] + gold[1:])[inner].astype(int)
+        # Neighbour and start potentials by counting, the words' weights by gradient.
+        move = np.bincount(pairs, minlength=4).reshape(2, 2) + 1.0
+        move /= move.sum(axis=1, keepdims=True)
+        start = np.bincount(gold[first == 1].astype(int), minlength=2) + 1.0
+        start /= start.sum()
+        column, size = self.spelled & (FEATURES - 1), np.diff(self.starts, append=len(self.spelled))
+        weights, squares = np.zeros(FEATURES), np.full(FEATURES, 1e-8)
+        for _ in range(EPOCHS):
+            potential = np.exp(np.clip(np.add.reduceat(weights[column], self.starts), -15, 15))
+            error = np.bincount(at, gold - marginals(potential[at], first, start, move), len(self.starts))
+            slope = np.bincount(column, np.repeat(error, size), FEATURES) - 0.05 * weights
+            squares += slope**2
+            weights += 0.5 * slope / np.sqrt(squares)
+        return weights, start, move
+
+    def summaries(self, some: list[int], field: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        """What the curve sees of some texts when a field reads them."""
+        weights, start, move = field
+        counts = np.array([len(self.texts[i]) for i in some], int)
+        if not counts.sum():
+            return summary(np.zeros(0), counts)
+        potential = np.exp(np.clip(np.add.reduceat(weights[self.spelled & (FEATURES - 1)], self.starts), -15, 15))
+        first = np.zeros(counts.sum())
+        first[(np.cumsum(counts) - counts)[counts > 0]] = 1
+        return summary(marginals(potential[np.concatenate([self.texts[i] for i in some])], first, start, move), counts)
+
+
 def train(rows: list[tuple[str, int]], totals: tuple[int, int]) -> ToxicityModel:
     """Fit the field and the curve on (text, label) rows, near copies left out.
 
-    ``totals`` has the numbers of clean and toxic documents that the rows are a sample of.
-    The curve weighs both labels by them, so a score means the same however many rows of
-    each label the sample took. With no rows of one of the labels every text scores the
-    share of toxic documents, half a point moved to the middle.
+    The texts of each label are dealt into two halves. A field is fitted to each half and
+    reads the other one for the curve, so the curve sees no text that its field has learned
+    from; the model's field is the mean of the two. ``totals`` has the numbers of clean and
+    toxic documents that the rows are a sample of. The curve weighs both labels by them, so a
+    score means the same however many rows of each label the sample took. With no rows of one
+    of the labels every text scores the share of toxic documents, half a point moved to the
+    middle.
     """
     constant = np.log((totals[1] + 0.01) / (totals[0] + 1.0))
     none = ToxicityModel(np.zeros(FEATURES), np.ones(2), np.ones((2, 2)), np.array([constant, 0.0, 0.0]))
-    rows = distinct_texts(rows)
-    words = [WORD.findall(text.lower()) for text, _ in rows]
-    labels = np.array([label for _, label in rows], int)
+    sample = Sample.read(distinct_texts(rows))
+    labels = sample.labels
     if not labels.any() or labels.all():
         return none
-    # Documents with each spelling, by label.
-    common = [Counter(), Counter()]
-    for own, label in zip(words, labels):
-        common[label].update({x for word in set(own) for x in spelling(word)})
-    sizes = np.bincount(labels, minlength=2)
-    marked = set()
-    for name, a in common[1].items():
-        b = common[0][name]
-        ratio = np.log((a + 0.5) / (sizes[1] + 1)) - np.log((b + 0.5) / (sizes[0] + 1))
-        if a >= 3 and ratio - 1.5 * np.sqrt(1 / (a + 0.5) + 1 / (b + 0.5)) > 1:
-            marked.add(name)
-    tags = [
-        np.array([bool(label) and not marked.isdisjoint(spelling(word)) for word in own], float)
-        for own, label in zip(words, labels)
-    ]
-    used = [i for i, own in enumerate(tags) if len(own) and (not labels[i] or own.any())]
-    fit = [i for i in used if i % 2 == 0] if len(used) > 200 else used
-    types = {word: i for i, word in enumerate({word for i in fit for word in words[i]})}
-    if not types or not any(labels[i] for i in fit):
+    toxic = sample.toxic_words()
+    tags = [(toxic[words] & bool(label)).astype(float) for words, label in zip(sample.texts, labels)]
+    dealt = np.argsort(labels, kind="stable").tolist()
+    halves = [dealt[::2], dealt[1::2]]
+    # Toxic texts without a marked word say nothing about words.
+    used = [[i for i in half if len(tags[i]) and (not labels[i] or tags[i].any())] for half in halves]
+    if not all(used):
         return none
-    seen = [features(word) for word in types]
-    row = np.repeat(np.arange(len(seen)), [len(x) for x in seen])
-    column = np.concatenate(seen)
-    at = np.concatenate([[types[word] for word in words[i]] for i in fit])
-    gold = np.concatenate([tags[i] for i in fit])
-    first = np.concatenate([np.arange(len(words[i])) == 0 for i in fit]).astype(float)
-    inner = first[1:] == 0
-    pairs = (2 * gold[:-1] + gold[1:])[inner].astype(int)
-    # Neighbour and start potentials by counting, the words' weights by gradient.
-    move = np.bincount(pairs, minlength=4).reshape(2, 2) + 1.0
-    move /= move.sum(axis=1, keepdims=True)
-    start = np.bincount(gold[first == 1].astype(int), minlength=2) + 1.0
-    start /= start.sum()
-    weights, squares = np.zeros(FEATURES), np.full(FEATURES, 1e-8)
-    for _ in range(EPOCHS):
-        potential = np.exp(np.clip(np.bincount(row, weights[column], len(seen)), -15, 15))
-        error = np.bincount(at, gold - marginals(potential[at], first, start, move), len(seen))
-        slope = np.bincount(column, error[row], FEATURES) - 0.05 * weights
-        squares += slope**2
-        weights += 0.5 * slope / np.sqrt(squares)
-    model = ToxicityModel(weights, start, move, none.curve)
-    rest = [i for i in range(len(rows)) if i not in set(fit)] if len(used) > 200 else range(len(rows))
-    found = summary(*model.tag([rows[i][0] for i in rest]))
-    want = labels[list(rest)]
+    fields = [sample.fit(some, tags) for some in used]
+    found = np.concatenate([sample.summaries(half, field) for half, field in zip(halves, reversed(fields))])
+    want = labels[[*halves[0], *halves[1]]]
     weight = (np.array(totals) / np.maximum(np.bincount(want, minlength=2), 1))[want]
     weight *= len(want) / weight.sum()
     curve = np.zeros(3)
@@ -243,9 +279,7 @@ def train(rows: list[tuple[str, int]], totals: tuple[int, int]) -> ToxicityModel
         p = 1 / (1 + np.exp(-np.clip(found @ curve, -30, 30)))
         bend = found.T @ (found * (weight * p * (1 - p))[:, None]) + 0.1 * np.eye(3)
         curve += np.linalg.solve(bend, found.T @ (weight * (want - p)) - 0.1 * curve)
-    model.curve = curve
-    model.seen.clear()
-    return model
+    return ToxicityModel(*(sum(parts) / 2 for parts in zip(*fields)), curve)
 
 
 def is_held_out(doc_id: Column, folds: int = 5) -> Column:

@@ -276,6 +276,17 @@ def test_near_groups_equal_all_pairs(docs):
     assert simhash.near_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Different texts under one id, near copies without an id, and repeated rows."""
+    long = " ".join(f"plain{i}" for i in range(300))
+    rows = [(1, "alpha beta gamma delta epsilon"), (1, "one two three four five six"), (None, long), (None, f"{long} more"),
+            (None, "no id but a text of its own"), (7, long), (7, long), (8, None), (9, "")]
+    docs = spark.createDataFrame([(*row, "x", 0) for row in rows], "doc_id long, text string, digest string, component long")
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert found(kept, "doc_id", "text") == sorted([rows[0], rows[1], rows[4], rows[5], rows[7]], key=repr)
+
+
 def test_no_close_fingerprints_are_missed(spark):
     draw = np.random.default_rng(11)
     base = [int(x) for x in draw.integers(-(2**63), 2**63 - 1, 40)]
