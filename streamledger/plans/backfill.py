@@ -151,21 +151,35 @@ def session_table_state(store: BatchStore) -> DataFrame:
     )
 
 
-def replay_safe_ingest(spark: SparkSession, tables_dir: str, batch_size: int = 100,
+def offset_ranges(records: DataFrame, width: int) -> list[DataFrame]:
+    """``records`` cut into successive ranges of ``width`` offsets, whatever their partition.
+
+    Only the least and the largest offset are read ahead; each range's filter reaches the scan.
+    """
+    low, high = records.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
+        return []
+    return [
+        records.where(F.col("offset").between(start, start + width - 1))
+        for start in range(low // width * width, high + 1, width)
+    ]
+
+
+def replay_safe_ingest(spark: SparkSession, tables_dir: str, batch_size: int = 100, batches_at_once: int = 16,
                        output_dir: str | None = None) -> DataFrame:
-    """Records applied in the order of offset-range batches, then all again; the result equals one clean pass.
+    """Records applied range by range, each delivered twice before the next; the result equals one clean pass.
 
-    Batch ``b`` holds the records with ``floor(offset / batch_size) = b``. Applying a
-    range of consecutive batches at once with ``b`` leading the arrival order leaves
-    the same tables as applying them one by one; the whole range is then applied a
-    second time, unchanged, which must write no row to any table.
+    Batch ``b`` holds the records with ``floor(offset / batch_size) = b``. A range is
+    ``batches_at_once`` batches in a row, which bounds what one application holds. With
+    ``b`` leading the arrival order, it leaves the same tables as its batches one by one.
+    The second delivery writes no row.
     """
     store = open_store(spark, None, output_dir, "replay_safe_ingest", ())
-    rows = _records(spark, tables_dir).withColumn("b", F.floor(F.col("offset") / batch_size).cast("long"))
     ts = now_utc()
-    first = store.last_committed() + 1
-    apply_batch(store, rows, first, ts, order_prefix=("b",), keep=("b",))
-    apply_batch(store, rows, first + 1, ts, order_prefix=("b",), keep=("b",))
+    for rows in offset_ranges(_records(spark, tables_dir), batch_size * batches_at_once):
+        rows = rows.withColumn("b", F.floor(F.col("offset") / batch_size).cast("long"))
+        for _ in ("delivered", "delivered again"):
+            apply_batch(store, rows, store.last_committed() + 1, ts, order_prefix=("b",), keep=("b",))
     return session_table_state(store)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from streamledger.operators.decode import decode_fields, valid
 from streamledger.operators.sessions import session_state
 from streamledger.plans.apply import apply_batch
-from streamledger.plans.backfill import apply_in_batches, session_table_state
+from streamledger.plans.backfill import apply_in_batches, replay_safe_ingest, session_table_state
 from streamledger.sources.store import BatchStore
 
 from records import login, logout, records
@@ -151,3 +151,11 @@ def test_compacted_state_reads_the_same(spark):
     apply_batch(s, more, s.last_committed() + 1, TS, keep=("b",), order_prefix=("b",))
     after = {r.session_id: r for r in s.current("login", "login_id").collect()}
     assert after["s1"].time == when(23)
+
+
+def test_ranges_delivered_twice_write_nothing_the_second_time(spark, odd, tmp_path):
+    replay_safe_ingest(spark, odd, batches_at_once=30, output_dir=str(tmp_path))
+    store = BatchStore(spark, str(tmp_path))
+    assert store.committed() == [0, 1, 2, 3]
+    for table in ("login", "logout", "message_ledger", "dead_letters"):
+        assert {row.batch_id for row in store.read(table).select("batch_id").distinct().collect()} == {0, 2}
