@@ -32,6 +32,23 @@ def _order(prefix: Sequence[str], columns: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+#: Column that keys are compared by, where a spec compares them loosely.
+FOLDED = "_folded"
+
+
+def folded(key: str) -> Column:
+    """A key without trailing blanks, in lower case."""
+    return F.lower(F.rtrim(F.col(key)))
+
+
+def fold_state(state: DataFrame, spec: TopicSpec) -> DataFrame:
+    """One row per folded key, in column ``_folded``: the stored row with the least id, with the key's latest time and update."""
+    latest = [spec.time_column, "update_date"]
+    first = F.min_by(F.struct(*[c for c in state.columns if c not in latest]), F.col(spec.row_id)).alias("_first")
+    rows = state.groupBy(folded(spec.key).alias(FOLDED)).agg(first, *[F.max(c).alias(c) for c in latest])
+    return rows.select(FOLDED, *[c if c in latest else F.col(f"_first.{c}").alias(c) for c in state.columns])
+
+
 def reduce_for_spec(rows: DataFrame, spec: TopicSpec, order_prefix: Sequence[str] = ()) -> DataFrame:
     """One row per key: each value column by its rule, plus ``_first_time`` and ``_records``.
 
@@ -53,6 +70,8 @@ def reduce_for_spec(rows: DataFrame, spec: TopicSpec, order_prefix: Sequence[str
             aggs.append(F.max_by(c, F.struct(F.col(t), order)).alias(c))
     aggs.append(F.min_by(t, order).alias("_first_time"))
     aggs.append(F.count(F.lit(1)).alias("_records"))
+    if spec.loose_key:
+        return rows.groupBy(folded(spec.key).alias(FOLDED)).agg(F.min_by(spec.key, order).alias(spec.key), *aggs)
     return rows.groupBy(spec.key).agg(*aggs)
 
 
@@ -69,7 +88,7 @@ def upsert(existing: DataFrame, reduced: DataFrame, spec: TopicSpec, batch_ts, f
     """
     t = spec.time_column
     ts = stamp(batch_ts)
-    joined = existing.alias("s").join(reduced.alias("b"), spec.key, "full_outer")
+    joined = existing.alias("s").join(reduced.alias("b"), FOLDED if spec.loose_key else spec.key, "full_outer")
     is_new = F.col(f"s.{spec.row_id}").isNull()
     advances = F.col(f"b.{t}") > F.col(f"s.{t}")
     out: list[Column] = [
@@ -86,7 +105,8 @@ def upsert(existing: DataFrame, reduced: DataFrame, spec: TopicSpec, batch_ts, f
         else:
             kept = F.col(f"s.{c}")
         out.append(F.when(is_new, F.col(f"b.{c}")).otherwise(kept).alias(c))
-    out.append(F.col(spec.key))
+    own_key = F.when(is_new, F.col(f"b.{spec.key}")).otherwise(F.col(f"s.{spec.key}")) if spec.loose_key else F.col(spec.key)
+    out.append(own_key.alias(spec.key))
     out.append(F.when(is_new, ts).otherwise(F.col("s.insert_date")).alias("insert_date"))
     if spec.stamp_updates:
         new_update = F.when(F.col(f"b.{t}") > F.col("b._first_time"), ts)

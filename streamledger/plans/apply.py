@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from streamledger.operators.decode import decode_fields, failed, valid
-from streamledger.operators.merge import dead_letter_inserts, ledger_inserts, reduce_for_spec, upsert
+from streamledger.operators.merge import (
+    FOLDED,
+    dead_letter_inserts,
+    fold_state,
+    ledger_inserts,
+    reduce_for_spec,
+    upsert,
+)
 from streamledger.operators.positions import INGEST_GROUP, next_offsets
 from streamledger.sources.store import BatchStore
 from streamledger.spec import SESSION_SPECS, TopicSpec
@@ -164,7 +171,11 @@ def apply_batch(
             for spec in specs:
                 rows = valid(decoded).where(F.col("topic") == spec.topic)
                 reduced = reduce_for_spec(rows, spec, order_prefix)
-                touched = store.current(spec.table, spec.row_id, before=batch_id, keys=reduced, key_column=spec.key)
+                if spec.loose_key:
+                    state = fold_state(store.current(spec.table, spec.row_id, before=batch_id), spec)
+                    touched = state.join(reduced.select(FOLDED), FOLDED, "left_semi")
+                else:
+                    touched = store.current(spec.table, spec.row_id, before=batch_id, keys=reduced, key_column=spec.key)
                 changed, _ = upsert(touched, reduced, spec, batch_ts, first[spec.table])
                 store.write(spec.table, batch_id, changed)
 

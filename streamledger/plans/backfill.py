@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamledger.operators.merge import fold_state, folded
 from streamledger.operators.positions import INGEST_GROUP, records_from
 from streamledger.operators.sessions import session_state
 from streamledger.operators.decode import decode_fields, valid
@@ -140,6 +143,33 @@ def resume_ingest(spark: SparkSession, tables_dir: str, group: str = INGEST_GROU
     return state_rows(store)
 
 
+def loose_key_ingest(spark: SparkSession, tables_dir: str, batch_ts: _dt.datetime | None = None,
+                     output_dir: str | None = None) -> DataFrame:
+    """Merge all records into existing state with session ids that differ only in case or trailing blanks as one.
+
+    The session keeps the id and email of its oldest stored row, or of its first record.
+    Both state tables are then rewritten with one row per session. ``stored_rows`` tells how
+    many rows of the earlier run went into it.
+    """
+    store = open_store(spark, tables_dir, output_dir, "loose_key_ingest")
+    specs = [replace(spec, loose_key=True) for spec in SESSION_SPECS]
+    apply_batch(store, _records(spark, tables_dir), store.last_committed() + 1, batch_ts or now_utc(), specs=specs)
+    out = None
+    for spec in specs:
+        store.compact(spec.table, spec.row_id, partial(fold_state, spec=spec))
+        earlier = read_table(spark, tables_dir, LEGACY[spec.table]).groupBy(folded(spec.key).alias("folded_key")).agg(
+            F.count(F.lit(1)).alias("stored_rows")
+        )
+        rows = store.current(spec.table, spec.row_id).withColumn("folded_key", folded(spec.key))
+        email = F.col("email") if "email" in rows.columns else F.lit(None).cast("string")
+        rows = rows.join(earlier, "folded_key", "left").select(
+            F.lit(spec.topic).alias("topic"), "folded_key", "session_id", email.alias("email"), "time",
+            F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def session_table_state(store: BatchStore) -> DataFrame:
     """Both state tables as ``topic, session_id, email, time, updated``."""
     return state_rows(store).select(

@@ -11,6 +11,8 @@ counts as batch ``-1``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,7 +167,7 @@ class BatchStore:
         """Write the batch's commit entry; only now do its rows become visible."""
         self.write(OFFSETS, batch_id, offsets)
 
-    def compact(self, table: str, id_column: str) -> int:
+    def compact(self, table: str, id_column: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> int:
         """Write the latest version of every row id up to the last committed batch as a snapshot.
 
         Readers then start from the snapshot instead of the base and every covered
@@ -176,7 +178,9 @@ class BatchStore:
         cols = [f.name for f in self.schemas[table].fields]
         rows = self.read(table)
         latest = rows.groupBy(id_column).agg(F.max_by(F.struct(*cols, BATCH), F.col(BATCH)).alias("_row"))
-        latest.select("_row.*").write.mode("overwrite").parquet(f"{self.root}/{table}{SNAPSHOT}/upto={upto}")
+        rows = latest.select("_row.*")
+        rows = (reduce(rows) if reduce else rows).select(*cols, BATCH)
+        rows.write.mode("overwrite").parquet(f"{self.root}/{table}{SNAPSHOT}/upto={upto}")
         return upto
 
     def positions(self) -> DataFrame:

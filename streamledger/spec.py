@@ -61,7 +61,8 @@ class TopicSpec:
 
     ``key`` is the merge key column. ``time_column`` names the field whose maximum
     decides updates. ``round_time`` applies the 1/300 s step of the stored time type.
-    ``stamp_updates`` sets ``update_date`` whenever the time advances.
+    ``stamp_updates`` sets ``update_date`` whenever the time advances. Keys are compared
+    exactly; with ``loose_key``, those that differ only in case or trailing blanks are one.
     """
 
     topic: str
@@ -73,6 +74,7 @@ class TopicSpec:
     stamp_updates: bool = False
     check_time_range: bool = True
     id_column: str = ""
+    loose_key: bool = False
 
     def field_for(self, column: str) -> Field:
         for f in self.fields:
