@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamledger.functions.event_time import instant
 from streamledger.functions.json_text import encode_record
 from streamledger.operators.batching import ordered_index
+from streamledger.operators.decode import decode_fields, failed, valid
 from streamledger.operators.tables import compact_state, dead_letter_dedup as dedup_rows
 from streamledger.plans.apply import now_utc
 from streamledger.session import run_dir, shared_dir, use_utc
@@ -99,3 +100,35 @@ def kafka_publish(rows: DataFrame, bootstrap_servers: str) -> None:
     rows.select("topic", F.col("value").cast("string").alias("value")).write.format("kafka").option(
         "kafka.bootstrap.servers", bootstrap_servers
     ).save()
+
+
+def state_from_ledger(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """New login and logout tables from the raw-message ledger alone, for when both are lost and the topics have expired.
+
+    A session's first values come from its first ledger row in storage order: insert date,
+    position, payload hash. Row ids are new and unique. Ledger rows that no longer decode
+    go to an ``undecodable`` table of their own.
+    """
+    use_utc(spark)
+    root = output_dir or run_dir(spark, "state_from_ledger")
+    ledger = read_table(spark, tables_dir, "message_ledger").select(
+        F.col("message").cast("binary").alias("value"), "topic", "partition", "offset", "insert_date"
+    )
+    decoded = decode_fields(ledger, keep=["insert_date"])
+    columns = ["topic", "partition", "offset", "message", "message_hash", "insert_date", "error"]
+    failed(decoded).select(*columns).write.mode("overwrite").parquet(f"{root}/undecodable")
+    stored = F.struct("insert_date", "partition", "offset", "message_hash")
+    # The least of these has the greatest time and, of equals, the first ledger row.
+    latest = F.struct((-F.unix_micros(F.col("time").cast("timestamp"))).alias("back"), stored.alias("row"))
+    sessions = valid(decoded).groupBy("topic", "session_id").agg(
+        F.min_by("email", stored).alias("email"), F.max("time").alias("time"), F.min("insert_date").alias("insert_date"),
+        F.min_by("time", stored).alias("first_time"), F.min(latest)["row"]["insert_date"].alias("reached"),
+    )
+    advanced = (F.col("topic") == LOGOUT.topic) & (F.col("time") > F.col("first_time"))
+    rows = sessions.select(
+        "topic", (F.monotonically_increasing_id() + 1).alias("row_id"), "email", "time", "session_id", "insert_date",
+        F.when(advanced, F.col("reached")).alias("update_date"),
+    )
+    # One folder per topic: the new login table and the new logout table.
+    rows.write.mode("overwrite").partitionBy("topic").parquet(f"{root}/sessions")
+    return spark.read.schema(rows.schema).parquet(f"{root}/sessions").select(*rows.columns)
