@@ -8,7 +8,7 @@ import pytest
 from streamledger.plans import apply
 from streamledger.plans.backfill import session_table_state
 from streamledger.plans.reports import offset_high_water
-from streamledger.sources.records import RECORDS_TABLE, read_record_stream, read_records, table_path
+from streamledger.sources.records import read_record_stream, read_records
 from streamledger.sources.store import BatchStore
 from streamledger.spec import SESSION_SPECS
 from streamledger.streaming.flushing import TopicIngest, flush_report, live_flush_report, run_topics, topic_stores
