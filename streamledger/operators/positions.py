@@ -9,6 +9,14 @@ from streamledger.functions.hashing import payload_text, sha1_hex
 
 INGEST_GROUP = "session-ingest"
 PARTITION_KEY = ["topic", "partition"]
+#: Most source partitions whose positions are broadcast; more are joined by shuffle.
+BROADCAST_PARTITIONS = 100_000
+
+
+def small_side(rows: DataFrame, most: int = BROADCAST_PARTITIONS) -> DataFrame:
+    """``rows`` ready to broadcast if there are at most ``most`` of them, else as they are."""
+    first = rows.limit(most + 1).collect()
+    return rows if len(first) > most else F.broadcast(rows.sparkSession.createDataFrame(first, rows.schema))
 
 
 def redelivered(records: DataFrame) -> DataFrame:
@@ -112,10 +120,10 @@ def resume_positions(records: DataFrame, commits: DataFrame, group: str = INGEST
 def records_from(records: DataFrame, commits: DataFrame, group: str = INGEST_GROUP) -> DataFrame:
     """Records at or after their partition's committed position (all records of uncommitted partitions).
 
-    The positions table has one row per partition, so the join is against a table
-    bounded by the partition count; adaptive execution broadcasts it.
+    The positions have one row per partition. Up to ``BROADCAST_PARTITIONS`` of them are
+    broadcast, so that the records are filtered where they are read.
     """
-    committed = group_positions(commits, group).select(*PARTITION_KEY, "position")
+    committed = small_side(group_positions(commits, group).select(*PARTITION_KEY, "position"))
     joined = records.join(committed, PARTITION_KEY, "left")
     return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop("position")
 
@@ -135,10 +143,9 @@ def consumer_lag(records: DataFrame, commits: DataFrame, group: str = INGEST_GRO
 
 
 def next_offsets(positions: DataFrame, group: str = INGEST_GROUP) -> DataFrame:
-    """The position to commit per partition: the largest offset seen plus one, failures included."""
-    return positions.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("next_offset")).select(
-        F.lit(group).alias("group_id"), *PARTITION_KEY, "next_offset"
-    )
+    """The position to commit per partition: the largest offset seen plus one, failures included; and the least seen."""
+    seen = positions.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("next_offset"), F.min("offset").alias("first_offset"))
+    return seen.select(F.lit(group).alias("group_id"), *PARTITION_KEY, "next_offset", "first_offset")
 
 
 def progress_from_tables(ledger: DataFrame, dead_letters: DataFrame) -> DataFrame:

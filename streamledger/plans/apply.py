@@ -29,7 +29,7 @@ from streamledger.operators.merge import (
     upsert,
 )
 from streamledger.operators.positions import INGEST_GROUP, next_offsets
-from streamledger.sources.store import BatchStore
+from streamledger.sources.store import OFFSETS, BatchStore
 from streamledger.spec import SESSION_SPECS, TopicSpec
 
 ALL_OUTPUTS = ("dead_letters", "state", "message_ledger")
@@ -78,13 +78,17 @@ def batch_bounds(rows: DataFrame) -> Row:
     ).first()
 
 
-def narrow(stored: DataFrame, rows: DataFrame, bounds: Row) -> DataFrame:
+def offset_bounds(rows: DataFrame) -> DataFrame:
+    """Least and largest offset of each source partition of a batch."""
+    return rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+
+
+def narrow(stored: DataFrame, ranges: DataFrame, bounds: Row) -> DataFrame:
     """Stored rows inside the batch's offset range of each partition.
 
     One filter of fixed size reaches the Parquet scans; a join with the ranges, one row
     per source partition, does the rest.
     """
-    ranges = rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     near = stored.where(
         F.col("topic").between(bounds.first_topic, bounds.last_topic) & F.col("offset").between(bounds.lo, bounds.hi)
     )
@@ -146,7 +150,7 @@ def apply_batch(
     ``log_flush``, the ``flushes`` table gets its rows, offsets and duration.
     """
     started = time.monotonic()
-    if batch_id in store.committed():
+    if store.is_committed(batch_id):
         return None
     batch_ts = batch_ts or now_utc()
     decoded = decoded_batch(records, specs, outputs, keep).persist(StorageLevel.MEMORY_AND_DISK)
@@ -162,9 +166,12 @@ def apply_batch(
         if "state" in outputs:
             written.update({spec.table: spec.row_id for spec in specs})
         first = next_ids(store, batch_id, written)
+        ranges = offset_bounds(decoded)
+        # Tables with positions are read only where these offsets were delivered before.
+        earlier = store.holding(ranges, bounds.lo, bounds.hi, batch_id) if {"dead_letters", "message_ledger"} & set(outputs) else []
 
         if "dead_letters" in outputs:
-            stored = narrow(store.read("dead_letters", before=batch_id), decoded, bounds)
+            stored = narrow(store.read("dead_letters", before=batch_id, batches=earlier), ranges, bounds)
             store.write("dead_letters", batch_id, dead_letter_inserts(failed(decoded), stored, first["dead_letters"]))
 
         if "state" in outputs:
@@ -180,7 +187,7 @@ def apply_batch(
                 store.write(spec.table, batch_id, changed)
 
         if "message_ledger" in outputs:
-            stored = narrow(store.read("message_ledger", before=batch_id), decoded, bounds)
+            stored = narrow(store.read("message_ledger", before=batch_id, batches=earlier), ranges, bounds)
             topics = [s.topic for s in specs]
             rows = ledger_inserts(valid(decoded).where(F.col("topic").isin(*topics)), stored, batch_ts)
             store.write("message_ledger", batch_id, rows)
@@ -196,3 +203,19 @@ def apply_batch(
         return result
     finally:
         decoded.unpersist()
+
+
+def compact_when_due(store: BatchStore, specs: Sequence[TopicSpec] = SESSION_SPECS, batches: int = 200) -> bool:
+    """Compact the tables that every batch reads once ``batches`` were committed since the last time.
+
+    State is rewritten whole, in key buckets, so a large state wants a larger interval. The
+    commit log goes last: a compaction that broke off is due again.
+    """
+    done = store.snapshot(OFFSETS)
+    if len(store.committed(after=done[0] if done else -1)) < batches:
+        return False
+    for spec in specs:
+        store.compact(spec.table, spec.row_id, key_column=spec.key)
+    store.compact("ids", "table")
+    store.compact(OFFSETS)
+    return True

@@ -105,7 +105,7 @@ def ledger_ingest(spark: SparkSession, tables_dir: str, batch_ts: _dt.datetime |
 def offset_commit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The commit written after a run over all records: next offset per partition, failures included."""
     store, batch_id = _apply_all(spark, tables_dir, output_dir, "offset_commit", (), bases=())
-    return _batch_rows(store, "offsets", batch_id)
+    return _batch_rows(store, "offsets", batch_id).drop("first_offset")
 
 
 def batch_commit(spark: SparkSession, tables_dir: str, batch_ts: _dt.datetime | None = None,

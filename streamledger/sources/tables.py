@@ -78,6 +78,7 @@ OFFSETS_SCHEMA = T.StructType(
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("next_offset", T.LongType()),
+        T.StructField("first_offset", T.LongType()),
     ]
 )
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamledger.operators.positions import INGEST_GROUP
-from streamledger.plans.apply import apply_batch
+from streamledger.plans.apply import apply_batch, compact_when_due
 from streamledger.session import run_dir, use_utc
 from streamledger.sources.records import RECORDS_TABLE, read_record_stream, table_path
 from streamledger.sources.store import BatchStore
@@ -54,6 +54,7 @@ class TopicIngest:
         rows = functools.reduce(DataFrame.unionByName, parts)
         apply_batch(self.store, rows, number, specs=(self.spec,), group=self.group, log_flush=True)
         self.last_flush = time.monotonic()
+        compact_when_due(self.store, (self.spec,))
 
     def take(self, batch: DataFrame, number: int) -> None:
         """Flush a micro-batch with all that waits, or let it wait too."""

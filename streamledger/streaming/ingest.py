@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamledger.operators.decode import decode_fields, failed
-from streamledger.plans.apply import ALL_OUTPUTS, apply_batch, now_utc
+from streamledger.plans.apply import ALL_OUTPUTS, apply_batch, compact_when_due, now_utc
 from streamledger.plans.backfill import session_table_state
 from streamledger.session import run_dir, use_utc
 from streamledger.sources.records import (
@@ -57,6 +57,7 @@ class IngestSettings:
     checkpoint: str | None = None
     files_per_trigger: int | None = None
     specs: Sequence[TopicSpec] = field(default=SESSION_SPECS)
+    compact_every: int = 200
 
 
 def record_stream(spark: SparkSession, settings: IngestSettings) -> DataFrame:
@@ -85,12 +86,14 @@ def start_ingest(
     group: str = "session-ingest",
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = 200,
 ) -> StreamingQuery:
-    """Start a query that applies every micro-batch to ``store``."""
+    """Start a query that applies every micro-batch to ``store`` and compacts it every ``compact_every`` batches."""
     use_utc(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(store, batch, batch_id, now_utc(), specs=specs, outputs=outputs, group=group)
+        compact_when_due(store, specs, compact_every)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -108,7 +111,7 @@ def run_service(spark: SparkSession, settings: IngestSettings, until_stopped: bo
     on_broker = settings.source.startswith("kafka://")
     query = start_ingest(
         spark, record_stream(spark, settings), store, checkpoint,
-        specs=settings.specs, group=settings.group,
+        specs=settings.specs, group=settings.group, compact_every=settings.compact_every,
         available_now=not until_stopped, processing_time=None if on_broker else settings.batch_timeout,
     )
     return query
