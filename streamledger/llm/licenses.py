@@ -114,8 +114,9 @@ def notice_blocks(rows: DataFrame, notices: list[dict]) -> DataFrame:
         .select("row", "width", F.array_intersect(F.array(*map(F.lit, order)), F.slice("all", F.col("start"), F.col("width"))).alias("words"))
         .select("row", "width", "words", F.posexplode("words").alias("j", "word"))
     )
+    # The notices' few words are sent to the blocks, never the blocks shuffled to a frequent word.
     pairs = blocks.join(
-        templates,
+        F.broadcast(templates),
         (F.col("word") == F.col("notice_word")) & (F.col("width") == F.col("notice_width"))
         & (F.size("words") >= F.col("needed"))
         & (F.col("j") <= F.size("words") - F.col("needed"))
