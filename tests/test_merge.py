@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from streamledger.operators.decode import decode_fields, valid
 from streamledger.operators.sessions import session_state
 from streamledger.plans.apply import apply_batch
-from streamledger.plans.backfill import apply_in_batches, replay_safe_ingest, session_table_state
+from streamledger.plans.backfill import apply_in_batches, offset_ranges, replay_safe_ingest, session_table_state
 from streamledger.sources.store import BatchStore
 
 from records import login, logout, records
@@ -159,3 +159,17 @@ def test_ranges_delivered_twice_write_nothing_the_second_time(spark, odd, tmp_pa
     assert store.committed() == [0, 1, 2, 3]
     for table in ("login", "logout", "message_ledger", "dead_letters"):
         assert {row.batch_id for row in store.read(table).select("batch_id").distinct().collect()} == {0, 2}
+
+
+def test_number_of_ranges_does_not_grow_with_the_offsets(spark):
+    recs = records(spark, [("LogIn", i % 2, 1000 * i + 7, None) for i in range(40)])
+    ranges = [sorted(r.offset for r in part.select("offset").collect()) for part in offset_ranges(recs, 100, unit=10, most=4)]
+    assert len(ranges) == 4
+    assert [offset for part in ranges for offset in part] == [1000 * i + 7 for i in range(40)]
+    assert all(9 <= len(part) <= 11 for part in ranges)
+
+
+def test_a_range_holds_whole_batches(spark):
+    recs = records(spark, [("LogIn", 0, i, None) for i in range(95)])
+    ranges = [{r.offset // 10 for r in part.select("offset").collect()} for part in offset_ranges(recs, 10, unit=10, most=4)]
+    assert len(ranges) == 4 and sorted(b for part in ranges for b in part) == list(range(10))
