@@ -1,5 +1,6 @@
 import datetime as dt
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +174,15 @@ def test_a_range_holds_whole_batches(spark):
     recs = records(spark, [("LogIn", 0, i, None) for i in range(95)])
     ranges = [{r.offset // 10 for r in part.select("offset").collect()} for part in offset_ranges(recs, 10, unit=10, most=4)]
     assert len(ranges) == 4 and sorted(b for part in ranges for b in part) == list(range(10))
+
+
+def test_records_of_all_batches_are_built_once(spark, tmp_path):
+    recs = _mixed(spark).where(F.col("b") < 4).coalesce(1)
+
+    def noted(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        yield from batches
+
+    s = apply_in_batches(spark, recs.mapInArrow(noted, recs.schema), "b", store(spark))
+    assert s.committed() == [0, 1, 2, 3]
+    assert len(list(tmp_path.iterdir())) == 1
