@@ -15,8 +15,10 @@ has met.
 from __future__ import annotations
 
 import functools
+import gc
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.llm.tokenizer_files import piece_processor, read_model, slices
+from streamledger.llm.tokenizer_files import piece_processor, read_model, slices, whole_text_tokenizer
 from streamledger.llm.workers import share
 from streamledger.session import run_dir
 
@@ -32,7 +34,9 @@ from streamledger.session import run_dir
 CHUNK = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 MARKER = "▁"
-CHUNKS_KEPT, CHUNKS_AT_ONCE = 400_000, 20_000
+CHUNKS_KEPT, CHUNKS_AT_ONCE = 300_000, 8_000
+#: Rows of a batch whose texts are held as Python strings at once.
+ROWS_AT_ONCE = 512
 #: Links whose counts every task holds; others are joined.
 COMMON_LINKS = 500_000
 A_BITS = 32
@@ -49,6 +53,18 @@ def byte_alphabet() -> dict[str, int]:
     return {**{chr(byte): byte for byte in own}, **{chr(256 + i): byte for i, byte in enumerate(others)}}
 
 
+@contextmanager
+def uncollected() -> Iterator[None]:
+    """No garbage collection: ids and spans are many small objects, none in a cycle, that it would walk again and again."""
+    running = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if running:
+            gc.enable()
+
+
 def token_ends(start: np.ndarray, stop: np.ndarray, sizes: np.ndarray, byte_at: np.ndarray) -> np.ndarray:
     """The byte offset where each of a row of tokens ends.
 
@@ -74,11 +90,7 @@ class Aligner:
     """Groups of all marked words met so far."""
 
     def __init__(self, byte_model: bytes, piece_model: bytes, kept: int = CHUNKS_KEPT):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(byte_model.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = whole_text_tokenizer(byte_model)
         self.tokenizer.encode_special_tokens = True
         self.processor = piece_processor(piece_model)
         alphabet = byte_alphabet()
@@ -107,13 +119,12 @@ class Aligner:
         self.place: dict[str, int] = {}
         self.texts: list[str] = []
         #: Tokens of A and B, groups, links, and one for a word whose tokens do not spell it.
-        self.sizes = np.zeros((0, 5), "int64")
+        self.sizes = np.zeros((0, 5), "int32")
         self.links = np.zeros(0, "int64")
         self.starts = np.zeros(1, "int64")
 
     def learn(self, chunks: list[str]) -> None:
-        """Align words that are new."""
-        a = self.tokenizer.encode_batch(chunks, add_special_tokens=False)
+        """Align words that are new: all of them or none end in white space."""
         # The library reads a word without its leading space, which its first piece stands for.
         b = self.processor.encode([x[1:] if x[0] == " " else x for x in chunks], return_type="offset_mapping", num_threads=1)
         b_ids, b_spans = [x["ids"] for x in b], [x["offsets"] for x in b]
@@ -127,11 +138,19 @@ class Aligner:
         at = np.cumsum(lengths) - lengths
         raw = "".join(chunks).encode("utf-8", "surrogatepass")
         byte_at = np.append(np.flatnonzero(np.frombuffer(raw, "u1") & 0xC0 != 0x80), len(raw))
-        a_flat, a_counts, *a_spans = lay_out([x.ids for x in a], [x.offsets for x in a], at)
+        if self.whole or chunks[0][-1].isspace():
+            a = self.tokenizer.encode_batch(chunks, add_special_tokens=False)
+            a_flat, a_counts, *a_spans = lay_out([x.ids for x in a], [x.offsets for x in a], at)
+        else:
+            # Laid end to end they are a text of these words, which the library reads faster than each alone.
+            a = self.tokenizer.encode("".join(chunks), add_special_tokens=False)
+            a_flat, _, *a_spans = lay_out([a.ids], [a.offsets], at[:1])
+            upto = np.searchsorted(np.cumsum(self.lengths[0][a_flat]), byte_at[at + lengths], side="right")
+            a_counts = np.diff(upto, prepend=0)
         b_flat, b_counts, *b_spans = lay_out(b_ids, b_spans, at + spaced)
         b_spans[0][(np.cumsum(b_counts) - b_counts)[b_counts > 0]] = at[b_counts > 0]
         if any(b"".join(map(names.__getitem__, ids.tolist())) != raw for ids, names in ((a_flat, self.a_bytes), (b_flat, self.b_bytes))):
-            self.set_apart(chunks, [x.ids for x in a], b_ids)
+            self.set_apart(chunks, [x.ids for x in self.tokenizer.encode_batch(chunks, add_special_tokens=False)], b_ids)
             return
         ends = [token_ends(*spans, size[ids], byte_at) for ids, spans, size in zip((a_flat, b_flat), (a_spans, b_spans), self.lengths)]
         _, *cuts = np.intersect1d(*ends, assume_unique=True, return_indices=True)
@@ -176,8 +195,8 @@ class Aligner:
         """Keep the groups of new words."""
         self.place.update(zip(chunks, range(len(self.texts), len(self.texts) + len(chunks))))
         self.texts += texts
-        self.sizes, self.links = np.concatenate([self.sizes, sizes]), np.concatenate([self.links, links])
-        self.starts = np.append(0, np.cumsum(self.sizes[:, 3]))
+        self.starts = np.append(self.starts, len(self.links) + np.cumsum(sizes[:, 3]))
+        self.sizes, self.links = np.concatenate([self.sizes, sizes.astype("int32")]), np.concatenate([self.links, links])
 
     def read(self, texts: list[str]) -> list[tuple]:
         """Per text: tokens of A and B, groups, the groups as text, and its links with how often each occurs."""
@@ -186,9 +205,12 @@ class Aligner:
         marked = [f" {text}" if text else "" for text in texts]
         chunks = [[x] if x and self.whole else CHUNK.findall(x) for x in marked]
         flat = [x for own in chunks for x in own]
-        new = list(set(flat).difference(self.place))
-        for i in range(0, len(new), CHUNKS_AT_ONCE):
-            self.learn(new[i : i + CHUNKS_AT_ONCE])
+        new = set(flat).difference(self.place)
+        loose = {x for x in new if x[-1].isspace()}
+        for words in (list(new - loose), list(loose)):
+            for i in range(0, len(words), CHUNKS_AT_ONCE):
+                with uncollected():
+                    self.learn(words[i : i + CHUNKS_AT_ONCE])
         places = np.fromiter(map(self.place.__getitem__, flat), "int64", len(flat))
         out, at = [], 0
         for own in chunks:
@@ -232,7 +254,7 @@ def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFram
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = aligner(*shared.value)
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
             at = 0
             for texts in slices([x or "" for x in batch.column(1).to_pylist()]):
                 a, b, groups, written, links, times = zip(*table.read(texts))

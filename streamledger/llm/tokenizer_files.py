@@ -89,14 +89,24 @@ class ChunkTable:
         return [head + b"".join(ids) for head, ids in zip(heads, found)]
 
 
-@functools.lru_cache(maxsize=2)
-def byte_level(model: bytes) -> ChunkTable:
-    """Table for a ``tokenizers`` file; special strings in texts count as the library's default has it."""
+def whole_text_tokenizer(model: bytes):
+    """The ``tokenizers`` object of a file's content, without truncation or padding.
+
+    A task has one core, so the library starts no threads of its own unless the environment asks for them.
+    """
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(model.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+@functools.lru_cache(maxsize=2)
+def byte_level(model: bytes) -> ChunkTable:
+    """Table for a ``tokenizers`` file; special strings in texts count as the library's default has it."""
+    tokenizer = whole_text_tokenizer(model)
     spec = json.loads(model)
     dtype = id_type(tokenizer.get_vocab_size())
     before = spec.get("pre_tokenizer") or {}

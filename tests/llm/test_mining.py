@@ -167,6 +167,20 @@ def test_alignment_equals_whole_texts(spark, models, monkeypatch, common):
     assert sum(row[1] > 0 for row in want) == len(TEXTS) - 3
 
 
+def test_new_words_are_encoded_as_one_text(models):
+    own = alignment.Aligner(*map(read_model, models))
+    want = own.read(["one two\n three"])[0][:4]
+    own.clear()
+
+    class Whole:
+        """The tokenizer without its call for many texts."""
+
+        encode = own.tokenizer.encode
+
+    own.tokenizer = Whole
+    assert own.read(["one two\n three"])[0][:4] == want
+
+
 def test_byte_ends_of_split_characters():
     def ends(spans, sizes, byte_at):
         start, stop = np.array(spans).T
