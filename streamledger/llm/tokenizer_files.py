@@ -73,20 +73,12 @@ class ChunkTable:
         if len(self.table) > self.kept:
             self.table.clear()
         chunks = [text.replace("\n", " \n").split(" ") if self.plain(text) else [text] for text in texts]
-        heads = self.encode_text([parts[0] for parts in chunks])
-        find = self.table.get
-        found = [list(map(find, parts[1:])) for parts in chunks]
-        new = list({
-            chunk
-            for parts, ids in zip(chunks, found) if None in ids
-            for chunk, known in zip(parts[1:], ids) if known is None
-        })
+        heads = self.encode_text([parts.pop(0) for parts in chunks])
+        new = list(set().union(*chunks).difference(self.table))
         if new:
             self.table.update(zip(new, self.encode(new)))
-            found = [
-                list(map(find, parts[1:])) if None in ids else ids for parts, ids in zip(chunks, found)
-            ]
-        return [head + b"".join(ids) for head, ids in zip(heads, found)]
+        find = self.table.__getitem__
+        return [head + b"".join(map(find, parts)) for head, parts in zip(heads, chunks)]
 
 
 def whole_text_tokenizer(model: bytes):

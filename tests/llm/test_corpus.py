@@ -26,7 +26,7 @@ from streamledger.llm import (
     toxicity,
 )
 from streamledger.llm.components import components
-from streamledger.llm.tokenizer_files import tokenizer_path
+from streamledger.llm.tokenizer_files import ChunkTable, tokenizer_path
 from streamledger.session import run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string, row long"
@@ -401,3 +401,24 @@ def test_pipeline_keeps_clean_documents(spark):
     assert result.columns == [*docs.columns, "ids", "decoded"]
     kept = result.count()
     assert 0.5 * docs.count() < kept == result.select("doc_id").distinct().count()
+
+
+def test_chunks_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, key, default=None):
+            self.lookups += 1
+            return super().get(key, default)
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    def encode(texts):
+        return [text.encode() for text in texts]
+
+    chunks = ChunkTable(encode, encode, lambda text: True, 256)
+    chunks.table = Counted()
+    assert chunks.ids(["a b c b", "", "b d"]) == [b"abcb", b"", b"bd"]
+    assert chunks.table.lookups == 4
